@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space, for trimming free text such as remarks and descriptions.
-UNICODE_SPACE = r"[\s\p{Z}\x{FEFF}\x{200B}]"
+# Unicode white space (separators, ASCII space and controls, NEL), for trimming free text.
+UNICODE_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 
 
 def col(c: str | Column) -> Column:
