@@ -53,6 +53,12 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     allows; otherwise ``row_number() == 1`` over a window.
     """
     cols = df.columns
+    if order and all(d == "desc" for _, d in order):
+        payload = [c for c in cols if c not in keys]
+        if payload:
+            rank_desc = F.struct(*[F.col(n).alias(f"v{i}") for i, (n, _) in enumerate(order)])
+            picked = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), rank_desc).alias("_kept"))
+            return picked.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in payload]).select(*cols)
     rank = _rank_struct(df, order)
     if rank is not None:
         payload = [c for c in cols if c not in keys]
