@@ -73,5 +73,5 @@ def face_value_time(c: str | Column) -> Column:
     c = col(c)
     parts = [F.regexp_extract(c, m, i) for i in range(1, 7)]
     ok = c.rlike(m)
-    return F.when(ok, F.try_make_timestamp_ntz(*[p.cast("int") for p in parts[:5]],
-                                              parts[5].cast("decimal(8,6)")))
+    return F.when(ok, F.try_make_timestamp_ntz(*[p.try_cast("int") for p in parts[:5]],
+                                              parts[5].try_cast("decimal(8,6)")))

@@ -19,13 +19,13 @@ _H12 = r"^(\d{1,2}):(\d{2})\s*([AaPp][Mm])$"
 def _twelve_hour(c: Column):
     """(hour text, minute text, AM/PM) of a trimmed time, or nulls when unreadable."""
     t = F.trim(c)
-    h24 = F.regexp_extract(t, _H24, 1).cast("int")
+    h24 = F.regexp_extract(t, _H24, 1).try_cast("int")
     m24 = F.regexp_extract(t, _H24, 2)
-    h12 = F.regexp_extract(t, _H12, 1).cast("int")
+    h12 = F.regexp_extract(t, _H12, 1).try_cast("int")
     m12 = F.regexp_extract(t, _H12, 2)
     s12 = F.upper(F.regexp_extract(t, _H12, 3))
-    is24 = t.rlike(_H24) & h24.between(0, 23) & (m24.cast("int") <= 59)
-    is12 = t.rlike(_H12) & h12.between(1, 12) & (m12.cast("int") <= 59)
+    is24 = t.rlike(_H24) & h24.between(0, 23) & (m24.try_cast("int") <= 59)
+    is12 = t.rlike(_H12) & h12.between(1, 12) & (m12.try_cast("int") <= 59)
     hour = F.when(is24, F.when(h24 % 12 == 0, 12).otherwise(h24 % 12)).when(is12, h12)
     minute = F.when(is24, m24).when(is12, m12)
     suffix = F.when(is24, F.when(h24 < 12, "AM").otherwise("PM")).when(is12, s12)

@@ -107,15 +107,22 @@ def prediction_required_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sanity(serving: DataFrame, predictions: DataFrame) -> DataFrame:
-    cov = coverage(serving).select("coverage", F.col("passes").alias("coverage_pass"))
-    band = ratio_band(predictions, serving).agg(F.count(F.lit(1)).alias("compared"), F.count_if("fault").alias("band_faults"))
-    curves = curve_faults(predictions).agg(F.count(F.lit(1)).alias("curves"), F.count_if("faulty").alias("curve_faults"))
-    req = missing_fields(serving).agg(F.count_distinct("doc_id").alias("required_faults"))
-    row = cov.crossJoin(band).crossJoin(curves).crossJoin(req)
+    """One summary row: each check contributes a one-row aggregate, combined by union and a
+    global aggregate (no join between the parts)."""
+    cols = ["coverage", "coverage_pass", "compared", "band_faults", "curves", "curve_faults", "required_faults"]
+    parts = [
+        coverage(serving).select("coverage", F.col("passes").alias("coverage_pass")),
+        ratio_band(predictions, serving).agg(F.count(F.lit(1)).alias("compared"), F.count_if("fault").alias("band_faults")),
+        curve_faults(predictions).agg(F.count(F.lit(1)).alias("curves"), F.count_if("faulty").alias("curve_faults")),
+        missing_fields(serving).agg(F.count_distinct("doc_id").alias("required_faults")),
+    ]
+    row = parts[0]
+    for p in parts[1:]:
+        row = row.unionByName(p, allowMissingColumns=True)
+    row = row.agg(*[F.max(c).alias(c) for c in cols])
     ok = (F.col("coverage_pass") & (F.col("compared") > 0) & (F.col("band_faults") == 0)
           & (F.col("curve_faults") == 0) & (F.col("required_faults") == 0))
-    return row.select("coverage", "coverage_pass", "compared", "band_faults", "curves", "curve_faults",
-                      "required_faults", F.when(ok, "pass").otherwise("fail").alias("verdict"))
+    return row.select(*cols, F.when(ok, "pass").otherwise("fail").alias("verdict"))
 
 
 def prediction_sanity(spark: SparkSession, root: str, history: str | None = None,
