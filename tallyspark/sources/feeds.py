@@ -183,14 +183,23 @@ def get_ignore_case(m: Column, key: str) -> Column:
 def fold_case(m: Column, values: bool = True) -> tuple[Column, Column]:
     """(folded map, collided): keys and (when ``values``) string values lower-cased.
 
-    When two keys fold to the same key, the one that sorts first in its
-    original spelling keeps its value. Folding a folded map changes nothing.
+    Entries are sorted by (folded key, original key) and walked once with
+    ``aggregate``; the first entry of each folded key is kept, so when two
+    keys fold together the one that sorts first in its original spelling
+    wins. Folding a folded map changes nothing.
     """
-    entries = F.array_sort(F.map_entries(m))
-    firsts = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, 1, i),
-                                                       lambda p: F.lower(p["key"]) == F.lower(e["key"])))
-    folded = F.map_from_entries(F.transform(firsts, lambda e: F.struct(F.lower(e["key"]).alias("key"),
-                                                                      (F.lower(e["value"]) if values else e["value"]).alias("value"))))
+    tagged = F.array_sort(F.transform(F.map_entries(m), lambda e: F.struct(
+        F.lower(e["key"]).alias("lk"), e["key"].alias("key"), e["value"].alias("value"))))
+    init = F.struct(F.array().cast("array<struct<key:string,value:string>>").alias("kv"),
+                    F.lit(None).cast("string").alias("last"))
+
+    def step(acc, e):
+        v = F.lower(e["value"]) if values else e["value"]
+        kept = F.struct(F.array_append(acc["kv"], F.struct(e["lk"].alias("key"), v.alias("value"))).alias("kv"),
+                        e["lk"].alias("last"))
+        return F.when(acc["last"].isNull() | (acc["last"] != e["lk"]), kept).otherwise(acc)
+
+    folded = F.map_from_entries(F.aggregate(tagged, init, step)["kv"])
     keys = F.map_keys(m)
     collided = F.size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.size(keys)
     return folded, collided
