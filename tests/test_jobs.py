@@ -212,3 +212,52 @@ def test_change_set_shape(spark, sf001):
         assert ins.listing_id == "Test" + upd.listing_id and upd.status == "Closed"
         assert ins.address is None or not ins.address[:1].isdigit() or ins.address.startswith("0000")
         assert upd.expected_label == f"Closed_{st}"
+
+
+def test_price_model_is_no_worse_than_the_mean_on_held_out_rows(spark, sf001):
+    from tallyspark.plans import model
+
+    fact = spark.read.parquet(os.path.join(sf001, "fact_listings.parquet"))
+    rows = model.training_rows(fact).withColumn("fold", F.abs(F.hash("mlsid")) % 5)
+    train, test = rows.filter("fold > 0"), rows.filter("fold = 0")
+    fitted, qs = model.fit(train)
+    mean = train.agg(F.avg("label")).first()[0]
+    scored = fitted.transform(test.na.fill("unknown", list(model.FEATURES)))
+    err = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("m"),
+                     F.avg(F.abs(F.col("label") - F.lit(mean))).alias("b")).first()
+    # The invented prices carry little signal in these features; the tuned model must not lose to the mean.
+    assert err.m <= err.b * 1.01
+    assert qs == sorted(qs)
+
+
+def test_price_model_curves_pass_the_curve_check(spark, sf001):
+    from tallyspark.plans import model, predictions
+
+    docs = model.price_prediction_model(spark, sf001)
+    faults = predictions.curve_faults(docs).filter("faulty").count()
+    assert docs.count() > 0 and faults == 0
+
+
+def test_stage_comparison_on_made_up_rows(spark):
+    from tallyspark.plans import stages
+
+    # Made-up landed drop, warehouse row and document for the test.
+    body = '{"data":{"LISTINGID":"AX1","STATUS":"Active","LISTPRICE":"500000","POSTALCODE":"95001","CITY":"Aptos","ADDRESS":"1 Main St"},"meta":{}}'
+    land = spark.createDataFrame([(1, "property", "raw", "d0", 0, "1/property/2026/06/01/d.json", 10,
+                                   __import__("datetime").datetime(2026, 6, 1), body)],
+                                 "provider_id int, entity string, feed_class string, fetch_id string, page_no int, "
+                                 "file_path string, file_bytes long, landed_at timestamp_ntz, body string")
+    fact = spark.createDataFrame([(1, "AX1", "3", "Pending", 500000.0, "95001-1234", "aptos ", "1 Main St", None)],
+                                 "provider_id int, mlsid string, listingkeynumeric string, status string, listingprice double, "
+                                 "zipcode string, city string, listingaddress string, modificationtimestamp timestamp_ntz") \
+        .withColumn("listingprice", F.col("listingprice").cast("decimal(18,2)"))
+    docs = spark.createDataFrame([("d1", 1, ("AX1", "E1", 510000), ("95001", "1 Main St"))],
+                                 "_id string, updatedAt long, currentListing struct<vendorMlsId:string, listingExternalId:string, "
+                                 "price:int>, location struct<zipCode:string, address1:string>") \
+        .withColumn("currentListing", F.struct(F.col("currentListing.vendorMlsId").alias("vendorMlsId"),
+                                               F.col("currentListing.listingExternalId").alias("listingExternalId"),
+                                               F.col("currentListing.price").cast("decimal(18,2)").alias("price")))
+    preds = spark.createDataFrame([("E2",)], "listingId string")
+    got = {(r.stage, r.field, r.expected, r.actual) for r in stages.compare_stages(land, fact, docs, preds).collect()}
+    assert got == {("warehouse", "status", "Active", "Pending"), ("serving", "price", "500000.00", "510000.00"),
+                   ("prediction", "prediction", "present", "absent")}
