@@ -103,37 +103,53 @@ def warehouse_serving_keys(spark: SparkSession, root: str) -> DataFrame:
 def key_findings_with_provider(fact: DataFrame, serving: DataFrame, tracking: DataFrame) -> DataFrame:
     """Key findings with each key's provider and whether its newest document has no photos.
 
-    A source key's provider is its warehouse provider; a surplus key's is the
-    provider whose vendor code its newest indexed document carries.
+    One aggregate per side: the warehouse side gives row counts and the
+    provider per key; the serving side gives indexed row counts, the vendor
+    code of the newest indexed document (a surplus key's provider) and the
+    photo count of the newest document of any kind. The sides then meet in
+    one full outer join.
     """
-    findings = key_findings(fact, serving, tracking)
-    src_provider = (fact.filter(rules.publishable_fact())
-                    .groupBy(F.col("mlsid").alias("listing_id")).agg(F.min("provider_id").alias("src_provider")))
-    indexed = serving.filter(rules.serving_indexed())
-    tgt_provider = (newest_documents(indexed)
-                    .select("listing_id", provider_of_vendor_code(F.col("currentListing.mlsVendorType")).alias("tgt_provider")))
-    no_assets = newest_documents(serving).select("listing_id", (asset_count() == 0).alias("no_assets"))
-    return (findings.join(src_provider, "listing_id", "left")
-            .join(tgt_provider, "listing_id", "left")
-            .join(no_assets, "listing_id", "left")
-            .withColumn("provider_id", F.when(F.col("status") == "surplus", F.col("tgt_provider"))
-                        .otherwise(F.col("src_provider")).cast("int"))
-            .withColumn("no_assets", F.coalesce("no_assets", F.lit(False)) & (F.col("status") == "matched"))
-            .drop("src_provider", "tgt_provider"))
+    src = (fact.filter(rules.publishable_fact())
+           .groupBy(F.col("mlsid").alias("listing_id"))
+           .agg(F.count(F.lit(1)).alias("source_rows"), F.min("provider_id").alias("src_provider")))
+    key = F.col("currentListing.vendorMlsId")
+    newest = F.struct((-F.col("updatedAt")).alias("u"), F.col("_id").alias("i"))
+    indexed = rules.serving_indexed()
+    docs = serving.filter(key.isNotNull()).select(
+        key.alias("listing_id"), (indexed & present(key)).alias("indexed"), newest.alias("rank"),
+        F.col("currentListing.mlsVendorType").alias("code"), asset_count().alias("assets"))
+    tgt = docs.groupBy("listing_id").agg(
+        F.count_if("indexed").alias("target_rows"),
+        F.min_by("code", F.when(F.col("indexed"), F.col("rank"))).alias("code"),
+        F.min_by("assets", F.col("rank")).alias("newest_assets"))
+    j = (src.join(tgt.filter("target_rows > 0"), "listing_id", "full_outer")
+         .join(masked_keys(tracking).withColumn("_masked", F.lit(True)), "listing_id", "left"))
+    has_s, has_t = F.col("source_rows").isNotNull(), F.col("target_rows").isNotNull()
+    status = (F.when(has_s & has_t, "matched").when(has_s & F.coalesce("_masked", F.lit(False)), "masked")
+              .when(has_s, "missing").otherwise("surplus"))
+    keyed = j.select(
+        "listing_id", F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+        F.coalesce("target_rows", F.lit(0)).alias("target_rows"), status.alias("status"),
+        F.when(has_s, F.col("src_provider")).otherwise(provider_of_vendor_code(F.col("code"))).cast("int").alias("provider_id"),
+        (has_s & has_t & (F.coalesce("newest_assets", F.lit(0)) == 0)).alias("no_assets"))
+    empty = (serving.filter(indexed & ~present(key)).agg(F.count(F.lit(1)).alias("target_rows"))
+             .filter("target_rows > 0")
+             .select(F.lit(None).cast("string").alias("listing_id"), F.lit(0).cast("bigint").alias("source_rows"),
+                     "target_rows", F.lit("empty_key").alias("status"), F.lit(None).cast("int").alias("provider_id"),
+                     F.lit(False).alias("no_assets")))
+    return keyed.unionByName(empty)
 
 
 def gate_key_findings(findings: DataFrame) -> DataFrame:
-    """Misalignment ratio and verdict per provider and overall (provider null)."""
+    """Misalignment ratio and verdict per provider and overall (provider null), in one rollup."""
     keyed = findings.filter(F.col("status") != "empty_key")
-    aggs = [
+    g = keyed.rollup("provider_id").agg(
         F.count_if(F.col("status").isin("matched", "masked", "missing")).alias("source"),
         F.count_if(F.col("status") == "missing").alias("missing"),
         F.count_if(F.col("status") == "surplus").alias("surplus"),
         F.count_if(F.col("no_assets")).alias("no_assets"),
-    ]
-    per_provider = keyed.filter(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(*aggs)
-    overall = keyed.agg(*aggs).select(F.lit(None).cast("int").alias("provider_id"), "*")
-    out = per_provider.unionByName(overall)
+        F.grouping_id("provider_id").alias("_level"))
+    out = g.filter((F.col("_level") == 1) | F.col("provider_id").isNotNull())
     ratio, verdict = ratio_verdict(F.col("source"), F.col("missing") + F.col("surplus") + F.col("no_assets"),
                                    [F.col("missing"), F.col("surplus")])
     return out.select("provider_id", "source", "missing", "surplus", "no_assets",

@@ -143,12 +143,27 @@ def mock_change_set(spark: SparkSession, root: str, out: str | None = None) -> D
     return changes
 
 
-def purge_photos(photos: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept photo rows, purged keys with row counts) for photos whose listing the replica lacks."""
+def purge_photos(photos: DataFrame, properties: DataFrame, broadcast_limit: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """(kept photo rows, purged keys with row counts) for photos whose listing the replica lacks.
+
+    Photo keys are aggregated before meeting the listing keys, so a hot
+    placeholder id is one row in that join. The purged key set is
+    checkpointed and counted; when it is within ``broadcast_limit`` rows it
+    is broadcast and the photo table streams past it without a shuffle,
+    otherwise the photos are semi-joined to the listing keys (adaptive
+    execution splits a skewed key there).
+    """
+    from ..session import ensure_checkpoint_dir
+
     keys = properties.select("provider_id", "property_id").distinct()
     purged = (photos.groupBy("provider_id", "property_id").agg(F.count(F.lit(1)).alias("rows"))
               .join(keys, ["provider_id", "property_id"], "left_anti"))
-    kept = photos.join(keys, ["provider_id", "property_id"], "left_semi")
+    ensure_checkpoint_dir(photos.sparkSession)
+    purged = purged.checkpoint()
+    if purged.count() <= broadcast_limit:
+        kept = photos.join(F.broadcast(purged.select("provider_id", "property_id")), ["provider_id", "property_id"], "left_anti")
+    else:
+        kept = photos.join(keys, ["provider_id", "property_id"], "left_semi")
     return kept, purged
 
 
