@@ -68,10 +68,12 @@ def streaming_feed_reconcile(spark: SparkSession, root: str, work: str | None =
     progress = q.lastProgress or {}
     watermark = (progress.get("eventTime") or {}).get("watermark")
     t = Tables(spark, root)
-    batch = unseen_changes(t.mls_properties, t.fact_listings)
+    changes, facts = t.mls_properties, t.fact_listings
     if watermark:
-        horizon = F.to_timestamp(F.lit(watermark)).cast("timestamp_ntz")
-        tail = batch.filter(F.timestamp_add("HOUR", F.lit(GRACE_HOURS), F.col("mls_update_date")) >= horizon)
-    else:
-        tail = batch
+        # Only changes whose grace ends at or after the final watermark are still open; their
+        # warehouse rows are no older than the change itself, so both inputs are cut first.
+        horizon = F.timestamp_add("HOUR", F.lit(-GRACE_HOURS), F.to_timestamp(F.lit(watermark)).cast("timestamp_ntz"))
+        changes = changes.filter(F.col("mls_update_date") >= horizon)
+        facts = facts.filter(F.col("modificationtimestamp") >= horizon)
+    tail = unseen_changes(changes, facts)
     return emitted.select(*CHANGE).unionByName(tail.select(*CHANGE)).distinct()
