@@ -121,3 +121,29 @@ def key_multiplicity(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows and distinct rows per key."""
     whole = F.struct(*[F.col(c) for c in df.columns])
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_rows"))
+
+
+def time_slice(df: DataFrame, ts: str, as_of: str | None = None, lookback_hours: int | None = None,
+               grace_hours: int = 0, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Rows whose ``ts`` lies strictly inside a window.
+
+    Either a fixed range (``start``/``end``, each optional) or a trailing
+    window of ``lookback_hours`` before ``as_of`` minus a ``grace_hours``
+    period at the recent end. Bounds are literals, so Catalyst pushes them
+    into the scan.
+    """
+    c = F.col(ts)
+
+    def lit(v):
+        return F.lit(v).cast("timestamp_ntz")
+
+    if as_of is not None and lookback_hours is not None:
+        lo = F.timestamp_add("HOUR", F.lit(-lookback_hours), lit(as_of))
+        hi = F.timestamp_add("HOUR", F.lit(-grace_hours), lit(as_of))
+        return df.filter((c > lo) & (c < hi))
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (c > lit(start))
+    if end is not None:
+        cond = cond & (c < lit(end))
+    return df.filter(cond)

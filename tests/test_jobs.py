@@ -261,3 +261,56 @@ def test_stage_comparison_on_made_up_rows(spark):
     got = {(r.stage, r.field, r.expected, r.actual) for r in stages.compare_stages(land, fact, docs, preds).collect()}
     assert got == {("warehouse", "status", "Active", "Pending"), ("serving", "price", "500000.00", "510000.00"),
                    ("prediction", "prediction", "present", "absent")}
+
+
+def test_daily_feed_report_writes_every_part(spark, sf001):
+    out = _fresh()
+    found = feeds.feed_window_reconcile(spark, sf001, out, "run-x")
+    assert found.columns == ["provider_id", "listing_id", "status"]
+    parts = {p: spark.read.parquet(f"{out}/{p}").filter("run_id = 'run-x'") for p in ("findings", "error_pages", "completeness", "totals")}
+    f = parts["findings"]
+    assert f.filter("status = 'missing' AND reason IS NULL").count() == 0
+    assert f.filter("status != 'missing' AND reason IS NOT NULL").count() == 0
+    assert parts["error_pages"].count() >= 1 and parts["completeness"].count() >= 1
+    grand = parts["totals"].filter("level = 3").first()["keys"]
+    assert grand == f.count() == found.count()
+
+
+def test_time_slice_bounds(spark):
+    import datetime as dt
+    from tallyspark.operators.keys import time_slice
+
+    df = spark.createDataFrame([(dt.datetime(2026, 6, 30, h),) for h in range(24)], "t timestamp_ntz")
+    got = time_slice(df, "t", as_of="2026-07-01 00:00:00", lookback_hours=24, grace_hours=5).count()
+    assert got == 18
+    assert time_slice(df, "t", start="2026-06-30 00:00:00").count() == 23
+    assert time_slice(df, "t", end="2026-06-30 02:00:00").count() == 2
+
+
+def test_raw_drop_round_trip(spark):
+    from tallyspark.sources.documents import read_raw_drops
+
+    root = _fresh()
+    day = os.path.join(root, "3", "property", "2026", "06", "01")
+    os.makedirs(day)
+    # Made-up drop records for the test: one good, one truncated.
+    with open(os.path.join(day, "drop-0.json"), "w") as fh:
+        fh.write('{"data": {"ListingID": "QF1", "Status": "New"}, "meta": {"provider": "3"}}\n{"data": {"ListingID": "QF2"\n')
+    other = os.path.join(root, "3", "property", "2026", "06", "02")
+    os.makedirs(other)
+    with open(os.path.join(other, "drop-0.json"), "w") as fh:
+        fh.write('{"data": {"ListingID": "QF9"}, "meta": {}}\n')
+    rows = read_raw_drops(spark, root, 3, "property", "2026-06-01").collect()
+    ids = sorted((r.data or {}).get("ListingID") or "" for r in rows)
+    assert ids == ["", "QF1"] and all(r.file_path.endswith("drop-0.json") and "/06/01/" in r.file_path for r in rows)
+
+
+def test_document_export_round_trip(spark, sf001):
+    from tallyspark.sources.documents import read_documents
+
+    docs = spark.read.parquet(os.path.join(sf001, "serving_listings.parquet"))
+    out = os.path.join(_fresh(), "docs")
+    docs.write.json(out)
+    back = read_documents(spark, out)
+    assert sorted(map(tuple, back.select("_id", "updatedAt", "currentListing.vendorMlsId").collect())) == \
+        sorted(map(tuple, docs.select("_id", "updatedAt", "currentListing.vendorMlsId").collect()))
