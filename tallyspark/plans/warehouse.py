@@ -138,7 +138,7 @@ def mock_change_set(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or shared_dir(spark, "change_files")
     write_value_pages(changes.filter(F.col("kind") == "insert").drop("expected_label"), f"{out}/inserts", ["provider_id"])
     write_value_pages(changes.filter(F.col("kind") == "update").drop("expected_label"), f"{out}/updates", ["provider_id"])
-    changes.select("provider_id", "listing_id", "kind", "expected_label").write.mode("overwrite") \
+    changes.select("provider_id", "listing_id", "kind", "expected_label").write.mode("errorifexists") \
         .partitionBy("provider_id").json(f"{out}/expected")
     return changes
 

@@ -20,7 +20,7 @@ def write_run(df: DataFrame, path: str, run_id: str, run_col: str = "run_id") ->
 
 
 def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int = 100) -> None:
-    """Write rows as ``{"value": [...]}`` JSON pages of at most ``page_size`` records per group.
+    """Write rows as ``{"value": [...]}`` JSON pages of at most ``page_size`` records per group, to a new folder.
 
     Records are numbered within their group and cut into pages, so no page -
     and no task - holds an unbounded group.
@@ -32,4 +32,30 @@ def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int =
     pages = (df.withColumn("_page", F.floor((F.row_number().over(w) - 1) / page_size))
              .groupBy(*by, "_page").agg(F.collect_list(record).alias("_records"))
              .select(*by, "_page", F.concat(F.lit('{"value":['), F.array_join("_records", ","), F.lit("]}")).alias("value")))
-    pages.drop("_page").write.mode("overwrite").partitionBy(*by).text(path)
+    pages.drop("_page").write.mode("errorifexists").partitionBy(*by).text(path)
+
+
+def write_version(df: DataFrame, path: str, version_col: str = "version") -> int:
+    """Append ``df`` as the next version of a versioned table and return the version number.
+
+    Earlier versions are kept; readers take the greatest version. Nothing
+    already under ``path`` is removed.
+    """
+    spark = df.sparkSession
+    try:
+        current = spark.read.parquet(path).agg(F.max(version_col)).first()[0] or 0
+    except Exception:
+        current = 0
+    version = current + 1
+    df.withColumn(version_col, F.lit(version)).write.mode("append").partitionBy(version_col).parquet(path)
+    return version
+
+
+def read_latest(spark, path: str, version_col: str = "version"):
+    """The rows of the greatest version of a versioned table, or None when it has none yet."""
+    try:
+        df = spark.read.parquet(path)
+    except Exception:
+        return None
+    latest = df.agg(F.max(version_col)).first()[0]
+    return df.filter(F.col(version_col) == latest).drop(version_col)

@@ -14,16 +14,24 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     that file name, so new files landing later are picked up either way.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
-    batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    if _local_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
 
+def _local_file(path: str) -> bool:
+    """True for a single local file; cluster stores (any URI scheme) keep tables as folders."""
+    import os
+
+    if "://" in path and not path.startswith("file://"):
+        return False
+    return os.path.isfile(path.removeprefix("file://"))
+
+
 def write_partials(out: str):
     """A ``foreachBatch`` sink that writes each micro-batch's partial aggregate under its batch id.
 

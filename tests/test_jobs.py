@@ -314,3 +314,11 @@ def test_document_export_round_trip(spark, sf001):
     back = read_documents(spark, out)
     assert sorted(map(tuple, back.select("_id", "updatedAt", "currentListing.vendorMlsId").collect())) == \
         sorted(map(tuple, docs.select("_id", "updatedAt", "currentListing.vendorMlsId").collect()))
+
+
+def test_upsert_rerun_changes_nothing(spark, sf001):
+    state = os.path.join(_fresh(), "state")
+    first = sorted(map(tuple, feeds.listing_overlay_upsert(spark, sf001, state).collect()), key=repr)
+    second = sorted(map(tuple, feeds.listing_overlay_upsert(spark, sf001, state).collect()), key=repr)
+    assert first == second
+    assert sorted(r.version for r in spark.read.parquet(state).select("version").distinct().collect()) == [1, 2]
