@@ -134,8 +134,9 @@ def mock_change_set(spark: SparkSession, root: str, out: str | None = None) -> D
     from ..session import shared_dir
     from ..sources.sinks import write_value_pages
 
-    changes = change_set(Tables(spark, root).fact_listings)
     out = out or shared_dir(spark, "change_files")
+    change_set(Tables(spark, root).fact_listings).write.mode("errorifexists").parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
     write_value_pages(changes.filter(F.col("kind") == "insert").drop("expected_label"), f"{out}/inserts", ["provider_id"])
     write_value_pages(changes.filter(F.col("kind") == "update").drop("expected_label"), f"{out}/updates", ["provider_id"])
     changes.select("provider_id", "listing_id", "kind", "expected_label").write.mode("errorifexists") \

@@ -19,20 +19,28 @@ def write_run(df: DataFrame, path: str, run_id: str, run_col: str = "run_id") ->
      .partitionBy(run_col).parquet(path))
 
 
-def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int = 100) -> None:
+def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int = 100,
+                      pages_per_bucket: int = 100) -> None:
     """Write rows as ``{"value": [...]}`` JSON pages of at most ``page_size`` records per group, to a new folder.
 
-    Records are numbered within their group and cut into pages, so no page -
-    and no task - holds an unbounded group.
+    Records are first spread over hash buckets (sized from a per-group count
+    so a bucket holds about ``pages_per_bucket`` pages) and numbered within
+    their bucket, so no window, task or page holds an unbounded group - even
+    when one group holds most of the rows.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*by).orderBy(*[F.col(c) for c in df.columns if c not in by])
-    record = F.to_json(F.struct(*[F.col(c) for c in df.columns if c not in by]))
-    pages = (df.withColumn("_page", F.floor((F.row_number().over(w) - 1) / page_size))
-             .groupBy(*by, "_page").agg(F.collect_list(record).alias("_records"))
-             .select(*by, "_page", F.concat(F.lit('{"value":['), F.array_join("_records", ","), F.lit("]}")).alias("value")))
-    pages.drop("_page").write.mode("errorifexists").partitionBy(*by).text(path)
+    fields = [c for c in df.columns if c not in by]
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(page_size * pages_per_bucket))))
+    salted = df.join(sizes, by).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in fields]), F.col("_buckets")))
+    w = Window.partitionBy(*by, "_bucket").orderBy(*[F.col(c) for c in fields])
+    record = F.to_json(F.struct(*[F.col(c) for c in fields]))
+    pages = (salted.withColumn("_page", F.floor((F.row_number().over(w) - 1) / page_size))
+             .groupBy(*by, "_bucket", "_page").agg(F.collect_list(record).alias("_records"))
+             .select(*by, F.concat(F.lit('{"value":['), F.array_join("_records", ","), F.lit("]}")).alias("value")))
+    pages.write.mode("errorifexists").partitionBy(*by).text(path)
 
 
 def write_version(df: DataFrame, path: str, version_col: str = "version") -> int:

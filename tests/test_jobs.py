@@ -322,3 +322,22 @@ def test_upsert_rerun_changes_nothing(spark, sf001):
     second = sorted(map(tuple, feeds.listing_overlay_upsert(spark, sf001, state).collect()), key=repr)
     assert first == second
     assert sorted(r.version for r in spark.read.parquet(state).select("version").distinct().collect()) == [1, 2]
+
+
+def test_value_pages_hold_every_row_once(spark):
+    import glob
+    import json
+    from tallyspark.sources.sinks import write_value_pages
+
+    df = spark.range(2350).select((F.col("id") % 3).cast("int").alias("provider_id"), F.col("id").alias("n"))
+    df = df.unionByName(spark.range(5000).select(F.lit(7).alias("provider_id"), (F.col("id") + 10000).alias("n")))
+    out = os.path.join(_fresh(), "pages")
+    write_value_pages(df, out, ["provider_id"], page_size=100, pages_per_bucket=5)
+    seen = []
+    for f in glob.glob(f"{out}/provider_id=*/part-*"):
+        pid = int(f.split("provider_id=")[1].split("/")[0])
+        for line in open(f):
+            page = json.loads(line)["value"]
+            assert 0 < len(page) <= 100
+            seen += [(pid, r["n"]) for r in page]
+    assert sorted(seen) == sorted((r.provider_id, r.n) for r in df.collect())
