@@ -341,3 +341,16 @@ def test_value_pages_hold_every_row_once(spark):
             assert 0 < len(page) <= 100
             seen += [(pid, r["n"]) for r in page]
     assert sorted(seen) == sorted((r.provider_id, r.n) for r in df.collect())
+
+
+def test_summary_agrees_with_each_gate(spark, sf001):
+    from tallyspark.plans import summary, tracking
+
+    s = summary.monitoring_summary(spark, sf001)
+    def pick(df):
+        return sorted((r.provider_id or 0, r.verdict, round(r.ratio or -1, 9)) for r in df.collect())
+
+    assert pick(s.filter("check = 'warehouse_serving'")) == pick(serving.alignment_gate(spark, sf001))
+    assert pick(s.filter("check = 'tracking'")) == pick(tracking.tracking_completeness(spark, sf001))
+    keys = s.select("check", "provider_id").collect()
+    assert len(keys) == len(set(keys))
