@@ -254,27 +254,33 @@ def serving_photo_counts(spark: SparkSession, root: str) -> DataFrame:
     return photo_count_comparison(t.mls_photos, t.serving_listings)
 
 
-def photo_gap_classification(photos: DataFrame, serving: DataFrame) -> DataFrame:
+def _photo_gaps(photos: DataFrame, serving: DataFrame) -> DataFrame:
     s = provider_photo_counts(photos)
-    t = newest_documents(serving).select("listing_id", asset_count().alias("t"))
+    t = newest_documents(serving).select("listing_id", asset_count().alias("t"), F.lit(True).alias("has_document"))
     j = s.join(t, "listing_id", "left").unionByName(
         t.filter("t > 0").join(s, "listing_id", "left_anti").withColumn("s", F.lit(None).cast("bigint")))
     sc, tc = F.col("s"), F.coalesce("t", F.lit(0))
     cls = (F.when(sc.isNull(), "surplus_key").when((tc == sc) & (sc > 0), "match").when(tc == 0, "zero_target")
            .when((tc < 3) & (sc > 2), "placeholder").when(tc > sc, "surplus").otherwise("missing"))
     return j.select("listing_id", sc.cast("bigint").alias("source_count"), tc.cast("bigint").alias("target_count"),
-                    cls.alias("class")).withColumn(
+                    cls.alias("class"), F.coalesce("has_document", F.lit(False)).alias("has_document")).withColumn(
         "low_source", F.coalesce((F.col("class") != "match") & (F.col("source_count") < 3), F.lit(False)))
 
 
-def photo_gap_gate(classes: DataFrame) -> DataFrame:
-    """Passes only if no key is missing and the counts agree in total over keys on both sides."""
-    both = F.col("source_count").isNotNull() & (F.col("target_count") > 0)
-    return classes.agg(
+def photo_gap_classification(photos: DataFrame, serving: DataFrame) -> DataFrame:
+    return _photo_gaps(photos, serving).drop("has_document")
+
+
+def photo_gap_gate(photos: DataFrame, serving: DataFrame) -> DataFrame:
+    """Passes only if no key is missing and the photo totals agree over keys on both sides
+    (keys with provider photos and a serving document, zero-photo documents included)."""
+    gaps = _photo_gaps(photos, serving)
+    both = F.col("source_count").isNotNull() & F.col("has_document")
+    return gaps.agg(
         F.count_if(F.col("class") == "missing").alias("missing"),
-        F.sum(F.when(both, F.col("source_count"))).alias("source_total"),
-        F.sum(F.when(both, F.col("target_count"))).alias("target_total"),
-    ).withColumn("passes", (F.col("missing") == 0) & F.coalesce(F.col("source_total") == F.col("target_total"), F.lit(True)))
+        F.coalesce(F.sum(F.when(both, F.col("source_count"))), F.lit(0)).alias("source_total"),
+        F.coalesce(F.sum(F.when(both, F.col("target_count"))), F.lit(0)).alias("target_total"),
+    ).withColumn("passes", (F.col("missing") == 0) & (F.col("source_total") == F.col("target_total")))
 
 
 def photo_gap_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ..sources.tables import Tables
 from .coverage import remarks_keys, zip_coverage, zip_coverage_summary
 from .feeds import agent_difference, agent_gate, window_findings
 from .predictions import sanity
-from .serving import gate_key_findings, key_findings_with_provider, photo_gap_classification, photo_gap_gate
+from .serving import gate_key_findings, key_findings_with_provider, photo_gap_gate
 from .tracking import completeness
 
 
@@ -51,7 +51,7 @@ def summarize(t: Tables) -> DataFrame:
         _row(remarks_keys(t.mls_properties, t.serving_listings, t.stage_tracking), "remarks", ratio=none),
         _row(zip_coverage_summary(zip_coverage(t.serving_listings, t.geo_areas)), "zip_coverage"),
         _row(window_gate(window_findings(t.feed_landings, t.fact_listings)), "feed_window"),
-        _row(photo_gap_gate(photo_gap_classification(t.mls_photos, t.serving_listings)), "photos",
+        _row(photo_gap_gate(t.mls_photos, t.serving_listings), "photos",
              provider=none, ratio=none, verdict=passfail("passes")),
         _row(agent_gate(agent_difference(t.feed_landings, t.agent_roster)), "agent_dimension",
              provider=none, ratio=none, verdict=passfail("passes")),

@@ -143,3 +143,13 @@ def test_profile_price_edge(spark):
     df = spark.createDataFrame([tuple(r.values()) for r in (row, null_office, palms)], schema)
     got = {(r.profile, r.property_id) for r in replica.eligible(df).collect()}
     assert got == {("joined", "A1"), ("standalone", "A3"), ("joined", "A3")}
+
+
+def test_photo_gate_counts_zero_photo_documents(spark):
+    ph = spark.createDataFrame([(1, "a", 1, "u1", None), (1, "a", 2, "u2", None), (1, "b", 1, "u1", None)],
+                               "provider_id int, property_id string, photo_seq int, media_url string, modified_at timestamp")
+    docs = _docs(spark, [("d1", 1, ("a",), [("x",), ("y",)]), ("d2", 1, ("b",), [])])
+    g = serving.photo_gap_gate(ph, docs).first()
+    assert (g.missing, g.source_total, g.target_total, g.passes) == (0, 3, 2, False)
+    ok = serving.photo_gap_gate(ph.filter("property_id = 'a'"), docs.filter("_id = 'd1'")).first()
+    assert ok.passes is True
