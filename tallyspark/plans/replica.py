@@ -14,7 +14,7 @@ from ..functions import rules
 from ..functions.dates import ntz, parse_listing_date
 from ..functions.providers import map_literal, system_name_of
 from ..functions.text import is_true, present
-from ..functions.timelabels import time_range_label
+from ..functions.timelabels import with_time_label
 from ..operators.keys import keep_one, newest_n
 from ..sources.tables import Tables
 
@@ -132,7 +132,7 @@ def upcoming_open_houses(spark: SparkSession, root: str) -> DataFrame:
 
 def label_times(open_houses: DataFrame) -> DataFrame:
     pairs = open_houses.select(F.col("fromtime").alias("from_time"), F.col("totime").alias("to_time")).distinct()
-    return pairs.withColumn("label", time_range_label("from_time", "to_time"))
+    return with_time_label(pairs, "from_time", "to_time")
 
 
 def open_house_time_labels(spark: SparkSession, root: str) -> DataFrame:

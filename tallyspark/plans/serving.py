@@ -14,7 +14,7 @@ from ..functions import rules
 from ..functions.dates import date_at_offset, midnight_millis, millis_to_ntz, seconds_to_ntz, parse_listing_date
 from ..functions.providers import provider_of_vendor_code
 from ..functions.text import is_false, is_true, null_as_empty, present
-from ..functions.timelabels import time_range_label
+from ..functions.timelabels import with_time_label
 from ..operators.gates import ratio_verdict, rollup_counts
 from ..operators.keys import keep_one
 from ..operators.reconcile import reconcile_fields, reconcile_keys
@@ -293,30 +293,33 @@ def photo_gap_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_house_comparison(open_houses: DataFrame, serving: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Per listing: event counts on each side and the first status that applies.
+
+    Both sides become rows of (listing, date, folded label) tagged with the
+    side they came from; one aggregate per event and one per listing give
+    the counts, whether the multisets differ and whether a source label is
+    missing - two shuffles, no joins between the sides.
+    """
     mask = masked_keys(tracking)
-    src = (open_houses.distinct()
-           .select(F.col("mlnumber").alias("listing_id"), parse_listing_date("fromdate").alias("date"),
-                   time_range_label("fromtime", "totime").alias("label"))
-           .join(mask, "listing_id", "left_anti"))
-    docs = newest_documents(serving).join(mask, "listing_id", "left_anti")
-    tgt = (docs.select("listing_id", F.explode("openHouse").alias("e"))
+    src = (with_time_label(open_houses.distinct(), "fromtime", "totime")
+           .select(F.col("mlnumber").alias("listing_id"), parse_listing_date("fromdate").alias("date"), "label")
+           .select("listing_id", "date", F.lower("label").alias("l"), F.lit(1).alias("s"), F.lit(0).alias("t"),
+                   F.col("label").isNull().alias("fault")))
+    tgt = (newest_documents(serving).select("listing_id", F.explode("openHouse").alias("e"))
            .select("listing_id", date_at_offset(millis_to_ntz(F.col("e.timestamp"))).alias("date"),
-                   F.col("e.time").alias("label")))
-    src_n = src.groupBy("listing_id").agg(F.count(F.lit(1)).alias("source_events"),
-                                          F.bool_or(F.col("label").isNull()).alias("fault"))
-    tgt_n = tgt.groupBy("listing_id").agg(F.count(F.lit(1)).alias("target_events"))
-    signed = (src.select("listing_id", "date", F.lower("label").alias("l"), F.lit(1).alias("d"))
-              .unionByName(tgt.select("listing_id", "date", F.lower("label").alias("l"), F.lit(-1).alias("d"))))
-    differ = (signed.groupBy("listing_id", "date", "l").agg(F.sum("d").alias("d")).filter("d != 0")
-              .select("listing_id").distinct().withColumn("differ", F.lit(True)))
-    j = src_n.join(tgt_n, "listing_id", "full_outer").join(differ, "listing_id", "left")
-    s, t = F.coalesce("source_events", F.lit(0)), F.coalesce("target_events", F.lit(0))
-    status = (F.when(t == 0, "missing_listing").when(s == 0, "surplus_listing")
-              .when(F.coalesce("fault", F.lit(False)), "source_fault")
+                   F.lower(F.col("e.time")).alias("l"), F.lit(0).alias("s"), F.lit(1).alias("t"), F.lit(False).alias("fault")))
+    per_event = (src.unionByName(tgt).join(mask, "listing_id", "left_anti")
+                 .groupBy("listing_id", "date", "l")
+                 .agg(F.sum("s").alias("s"), F.sum("t").alias("t"), F.bool_or("fault").alias("fault")))
+    per_key = per_event.groupBy("listing_id").agg(
+        F.sum("s").alias("source_events"), F.sum("t").alias("target_events"),
+        F.bool_or(F.col("s") != F.col("t")).alias("differ"), F.bool_or("fault").alias("fault"))
+    s, t = F.col("source_events"), F.col("target_events")
+    status = (F.when(t == 0, "missing_listing").when(s == 0, "surplus_listing").when(F.col("fault"), "source_fault")
               .when(s > t, "missing_events").when(s < t, "surplus_events")
-              .when(F.coalesce("differ", F.lit(False)), "wrong_events").otherwise("match"))
-    return j.select("listing_id", s.cast("bigint").alias("source_events"), t.cast("bigint").alias("target_events"),
-                    status.alias("status"))
+              .when(F.col("differ"), "wrong_events").otherwise("match"))
+    return per_key.select("listing_id", s.cast("bigint").alias("source_events"), t.cast("bigint").alias("target_events"),
+                          status.alias("status"))
 
 
 def open_house_reconcile(spark: SparkSession, root: str) -> DataFrame:
