@@ -23,12 +23,12 @@ def norm(v):
         return float(v)
     if isinstance(v, (datetime.datetime, datetime.date)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     return v
 
 
