@@ -100,7 +100,7 @@ def trace(properties: DataFrame, landings: DataFrame, tracking: DataFrame, fact:
               .unionByName(tracking.select(F.col("property_id").alias("listing_id"), F.lit(2).alias("stage")))
               .unionByName(fact.select(F.col("mlsid").alias("listing_id"), F.lit(3).alias("stage")))
               .unionByName(serving.select(F.col("currentListing.vendorMlsId").alias("listing_id"), F.lit(4).alias("stage")))
-              .filter(F.col("listing_id").isNotNull() & (F.col("listing_id") != "")).distinct())
+              .filter(F.col("listing_id").isNotNull() & (F.col("listing_id") != "")))
     g = tagged.groupBy("listing_id").agg(*[F.bool_or(F.col("stage") == i).alias(f"in_{s}") for i, s in enumerate(FLOW)])
     first_lost = F.lit(None).cast("string")
     for i in range(len(FLOW) - 1, 0, -1):

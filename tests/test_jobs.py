@@ -354,3 +354,20 @@ def test_summary_agrees_with_each_gate(spark, sf001):
     assert pick(s.filter("check = 'tracking'")) == pick(tracking.tracking_completeness(spark, sf001))
     keys = s.select("check", "provider_id").collect()
     assert len(keys) == len(set(keys))
+
+
+def test_raw_field_mapping_matches_keys_ignoring_case(spark):
+    # Made-up raw drops for the test: one mixed-case, one upper-cased, one agent, one truncated.
+    bodies = [("property", '{"data":{"ListingID":"AX1","Status":"New","ListPrice":"500000"},"meta":{}}'),
+              ("property", '{"data":{"LISTINGID":"AX2","STATUS":"Sold"},"meta":{}}'),
+              ("agent", '{"data":{"AgentID":"8","FullName":null},"meta":{}}'),
+              ("property", '{"data":{"ListingID":"AX3"')]
+    land = spark.createDataFrame([(1, e, "raw", "d", 0, f"1/{e}/2026/06/01/d{i}.json", 10, None, b)
+                                  for i, (e, b) in enumerate(bodies)],
+                                 "provider_id int, entity string, feed_class string, fetch_id string, page_no int, "
+                                 "file_path string, file_bytes long, landed_at timestamp_ntz, body string")
+    got = {r.file_path[-7:]: r.record for r in feeds.map_raw_fields(land).collect()}
+    assert set(got) == {"d0.json", "d1.json", "d2.json"}
+    assert got["d0.json"]["listing_id"] == "AX1" and got["d0.json"]["price"] == "500000"
+    assert got["d1.json"]["listing_id"] == "AX2" and got["d1.json"]["status"] == "Sold" and got["d1.json"]["price"] is None
+    assert got["d2.json"]["agent_id"] == "8" and got["d2.json"]["full_name"] is None
