@@ -147,3 +147,34 @@ def time_slice(df: DataFrame, ts: str, as_of: str | None = None, lookback_hours:
     if end is not None:
         cond = cond & (c < lit(end))
     return df.filter(cond)
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Keys holding at least ``min_rows`` rows (a partial aggregate; at most ``rows / min_rows`` keys)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= min_rows).select(*keys)
+
+
+def hot_split_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                   min_rows: int = 1_000_000, max_hot: int = 100_000) -> DataFrame:
+    """Join where a few keys of ``big`` may hold a large share of its rows.
+
+    Hot keys (``min_rows`` rows or more) are found first; their number is
+    bounded by ``rows / min_rows`` and checked against ``max_hot``. Rows of
+    ``big`` with a hot key meet a broadcast of ``small``'s rows for those
+    keys, so they never enter a shuffle; all other rows take the ordinary
+    shuffled join. Supports inner, left, left_semi and left_anti joins. When
+    there are no hot keys, or too many to broadcast, it is a plain join.
+    """
+    from ..session import ensure_checkpoint_dir
+
+    keys = list(keys)
+    ensure_checkpoint_dir(big.sparkSession)
+    hot = hot_keys(big, keys, min_rows).checkpoint()
+    n = hot.count()
+    if n == 0 or n > max_hot:
+        return big.join(small, keys, how)
+    hot_b = F.broadcast(hot)
+    small_hot = small.join(hot_b, keys, "left_semi")
+    hot_part = big.join(hot_b, keys, "left_semi").join(F.broadcast(small_hot), keys, how)
+    cold_part = big.join(hot_b, keys, "left_anti").join(small, keys, how)
+    return hot_part.unionByName(cold_part)

@@ -9,7 +9,7 @@ from ..functions import rules
 from ..functions.dates import ntz
 from ..functions.text import is_true, present
 from ..operators.graph import connected_components
-from ..operators.keys import keep_one, newest_n
+from ..operators.keys import hot_split_join, keep_one, newest_n
 from ..sources.tables import Tables
 
 FACT_NEWEST = [("modificationtimestamp", "desc"), ("listingkeynumeric", "asc")]
@@ -86,8 +86,13 @@ def missing_reason_explain(spark: SparkSession, root: str) -> DataFrame:
     return explain_missing(t.mls_properties, t.fact_listings, t.city_lookup)
 
 
-def duplicate_clusters(fact: DataFrame) -> DataFrame:
-    """Clusters of warehouse listings describing the same home, with their sizes."""
+def duplicate_clusters(fact: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+    """Clusters of warehouse listings describing the same home, with their sizes.
+
+    Each address group is a star around its smallest id (linear in the group,
+    never all pairs); groups of ``hot_rows`` listings or more are joined to
+    their hub through a broadcast.
+    """
     addr = F.regexp_replace(F.trim(F.lower("listingaddress")), r"\s+", " ")
     zip5 = F.substring(F.trim("zipcode"), 1, 5)
     rows = fact.select("mlsid", addr.alias("addr"), zip5.alias("zip5"), "is_duplicated", "primary_listing_id")
@@ -95,7 +100,8 @@ def duplicate_clusters(fact: DataFrame) -> DataFrame:
     homes = rows.filter(F.col("addr").isNotNull() & (F.col("addr") != "") & F.col("zip5").isNotNull()) \
                 .select("mlsid", "addr", "zip5").distinct()
     hubs = homes.groupBy("addr", "zip5").agg(F.min("mlsid").alias("hub"))
-    address_edges = homes.join(hubs, ["addr", "zip5"]).select(F.col("mlsid").alias("src"), F.col("hub").alias("dst"))
+    address_edges = (hot_split_join(homes, hubs, ["addr", "zip5"], "inner", min_rows=hot_rows)
+                     .select(F.col("mlsid").alias("src"), F.col("hub").alias("dst")))
     link_edges = (rows.filter(is_true("is_duplicated") & present("primary_listing_id"))
                   .select(F.col("mlsid").alias("src"), F.col("primary_listing_id").alias("dst"))
                   .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
@@ -144,15 +150,16 @@ def mock_change_set(spark: SparkSession, root: str, out: str | None = None) -> D
     return changes
 
 
-def purge_photos(photos: DataFrame, properties: DataFrame, broadcast_limit: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+def purge_photos(photos: DataFrame, properties: DataFrame, broadcast_limit: int = 1_000_000,
+                 hot_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """(kept photo rows, purged keys with row counts) for photos whose listing the replica lacks.
 
     Photo keys are aggregated before meeting the listing keys, so a hot
     placeholder id is one row in that join. The purged key set is
     checkpointed and counted; when it is within ``broadcast_limit`` rows it
-    is broadcast and the photo table streams past it without a shuffle,
-    otherwise the photos are semi-joined to the listing keys (adaptive
-    execution splits a skewed key there).
+    is broadcast and the photo table streams past it without a shuffle.
+    Otherwise photos are semi-joined to the listing keys with hot keys
+    (``hot_rows`` photos or more) split off and joined against a broadcast.
     """
     from ..session import ensure_checkpoint_dir
 
@@ -164,7 +171,7 @@ def purge_photos(photos: DataFrame, properties: DataFrame, broadcast_limit: int
     if purged.count() <= broadcast_limit:
         kept = photos.join(F.broadcast(purged.select("provider_id", "property_id")), ["provider_id", "property_id"], "left_anti")
     else:
-        kept = photos.join(keys, ["provider_id", "property_id"], "left_semi")
+        kept = hot_split_join(photos, keys, ["provider_id", "property_id"], "left_semi", min_rows=hot_rows)
     return kept, purged
 
 

@@ -371,3 +371,27 @@ def test_raw_field_mapping_matches_keys_ignoring_case(spark):
     assert got["d0.json"]["listing_id"] == "AX1" and got["d0.json"]["price"] == "500000"
     assert got["d1.json"]["listing_id"] == "AX2" and got["d1.json"]["status"] == "Sold" and got["d1.json"]["price"] is None
     assert got["d2.json"]["agent_id"] == "8" and got["d2.json"]["full_name"] is None
+
+
+def test_hot_split_join_equals_plain_join(spark):
+    from tallyspark.operators.keys import hot_split_join
+
+    # One key holds a third of the rows.
+    big = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), "id")
+    small = spark.range(0, 3000, 2).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        a = sorted(map(tuple, hot_split_join(big, small, ["k"], how, min_rows=100).collect()), key=repr)
+        b = sorted(map(tuple, big.join(small, ["k"], how).collect()), key=repr)
+        assert a == b, how
+
+
+def test_purge_and_clusters_with_hot_split(spark, sf001):
+    photos = spark.read.parquet(os.path.join(sf001, "mls_photos.parquet"))
+    props = spark.read.parquet(os.path.join(sf001, "mls_properties.parquet"))
+    fact = spark.read.parquet(os.path.join(sf001, "fact_listings.parquet"))
+    kept_small, _ = warehouse.purge_photos(photos, props, broadcast_limit=0, hot_rows=50)
+    kept_plain = photos.join(props.select("provider_id", "property_id").distinct(), ["provider_id", "property_id"], "left_semi")
+    assert sorted(map(tuple, kept_small.collect()), key=repr) == sorted(map(tuple, kept_plain.collect()), key=repr)
+    a = sorted(map(tuple, warehouse.duplicate_clusters(fact, hot_rows=2).collect()))
+    b = sorted(map(tuple, warehouse.duplicate_clusters(fact).collect()))
+    assert a == b
