@@ -34,28 +34,27 @@ def build_session(app: str = "tallyspark", master: str | None = None,
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+def _checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint folder). When neither is set - as in a local test session - a
-    folder under the system temporary directory is chosen and registered as
-    the checkpoint folder, so that later ``checkpoint()`` calls use it too.
+    Only a local-mode session (tests, a laptop) may fall back to a folder
+    under the system temporary directory; on a cluster the folder must be
+    shared, so an unset setting is an error rather than a silent local path.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = os.path.join(os.environ.get("TMPDIR", "/tmp"), "tallyspark-checkpoints")
-        spark.sparkContext.setCheckpointDir(base)
-    return "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex])
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+    return os.path.join(os.environ.get("TMPDIR", "/tmp"), "tallyspark-checkpoints")
+
+
+def shared_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder name under the shared checkpoint folder, for one run's outputs."""
+    return "/".join([_checkpoint_base(spark).rstrip("/"), *parts, uuid.uuid4().hex])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, reading the configured folder first."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = os.path.join(os.environ.get("TMPDIR", "/tmp"), "tallyspark-checkpoints")
-    spark.sparkContext.setCheckpointDir(base)
+    """Make ``DataFrame.checkpoint()`` write under the shared checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_checkpoint_base(spark))
