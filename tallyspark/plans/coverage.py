@@ -9,7 +9,6 @@ from ..functions.geometry import polygon_contains
 from ..functions.providers import VENDOR_CODES, provider_of_vendor_code
 from ..functions.text import is_true, present
 from ..operators.gates import ratio_verdict
-from ..operators.reconcile import reconcile_keys
 from ..sources.tables import Tables
 from .serving import masked_keys, newest_documents
 
@@ -38,20 +37,31 @@ def remarks_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remarks_keys(properties: DataFrame, serving: DataFrame, tracking: DataFrame) -> DataFrame:
-    src = properties.filter(present("additional_remarks")).select(F.col("property_id").alias("listing_id"), "provider_id")
-    tgt = serving.filter(present("description")).select(
+    """Per provider: remarks keys matched, masked, missing and surplus, repeats, empty keys and a verdict.
+
+    One aggregate per side (row count and provider per key) meets in one
+    full outer join; the mask is a left join.
+    """
+    src = (properties.filter(present("additional_remarks"))
+           .groupBy(F.col("property_id").alias("listing_id")).agg(F.min("provider_id").alias("sp")))
+    docs = serving.filter(present("description")).select(
         F.col("currentListing.vendorMlsId").alias("listing_id"),
-        provider_of_vendor_code(F.col("currentListing.mlsVendorType")).alias("provider_id"))
-    findings = reconcile_keys(src.select("listing_id"), tgt.select("listing_id"), ["listing_id"], masked_keys(tracking))
-    sp = src.groupBy("listing_id").agg(F.min("provider_id").alias("sp"))
-    tp = tgt.filter(present("listing_id")).groupBy("listing_id").agg(F.min("provider_id").alias("tp"))
-    keyed = (findings.filter(F.col("status") != "empty_key").join(sp, "listing_id", "left").join(tp, "listing_id", "left")
-             .withColumn("provider_id", F.coalesce("sp", "tp")).filter(F.col("provider_id").isNotNull()))
+        provider_of_vendor_code(F.col("currentListing.mlsVendorType")).alias("tp"),
+        present(F.col("currentListing.vendorMlsId")).alias("ok"))
+    tgt = docs.filter("ok").groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"), F.min("tp").alias("tp"))
+    j = (src.withColumn("_s", F.lit(True)).join(tgt, "listing_id", "full_outer")
+         .join(masked_keys(tracking).withColumn("_masked", F.lit(True)), "listing_id", "left"))
+    has_s, has_t = F.col("_s").isNotNull(), F.col("n").isNotNull()
+    status = (F.when(has_s & has_t, "matched").when(has_s & F.coalesce("_masked", F.lit(False)), "masked")
+              .when(has_s, "missing").otherwise("surplus"))
+    keyed = (j.select(F.coalesce("sp", "tp").alias("provider_id"), status.alias("status"),
+                      F.when(has_s & has_t, F.col("n") - 1).otherwise(0).alias("dup"))
+             .filter(F.col("provider_id").isNotNull()))
     per = keyed.groupBy("provider_id").agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in ("matched", "masked", "missing", "surplus")],
-        F.sum(F.when(F.col("status") == "matched", F.col("target_rows") - 1).otherwise(0)).alias("duplicates"))
-    empty = (tgt.filter(~present("listing_id") & F.col("provider_id").isNotNull())
-             .groupBy("provider_id").agg(F.count(F.lit(1)).alias("empty_keys")))
+        F.sum("dup").alias("duplicates"))
+    empty = (docs.filter(~F.col("ok") & F.col("tp").isNotNull())
+             .groupBy(F.col("tp").alias("provider_id")).agg(F.count(F.lit(1)).alias("empty_keys")))
     out = per.join(empty, "provider_id", "full_outer").na.fill(0)
     verdict = (F.when((F.col("missing") > 500) | (F.col("surplus") > 500) | (F.col("empty_keys") > 0), "fail")
                .when((F.col("missing") > 0) | (F.col("surplus") > 0), "warn").otherwise("pass"))
