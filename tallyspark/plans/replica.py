@@ -29,10 +29,14 @@ def listings(properties: DataFrame) -> DataFrame:
 
 
 def eligible(properties: DataFrame, profiles=rules.PROFILES) -> DataFrame:
-    """(profile, provider_id, property_id) for every profile a listing qualifies under, in one scan."""
-    tags = F.array_compact(F.array(*[F.when(rules.eligible_profile(p), F.lit(p)) for p in profiles]))
-    return (properties.select(*LISTING, F.explode(tags).alias("profile"))
-            .select("profile", *LISTING).distinct())
+    """(profile, provider_id, property_id) for every profile a listing qualifies under, in one scan.
+
+    Each listing's rows are reduced to one flag per profile (combined
+    map-side), and only then expanded into one row per qualifying profile.
+    """
+    flags = properties.groupBy(*LISTING).agg(*[F.bool_or(rules.eligible_profile(p)).alias(p) for p in profiles])
+    tags = F.array_compact(F.array(*[F.when(F.col(p), F.lit(p)) for p in profiles]))
+    return flags.select(F.explode(tags).alias("profile"), *LISTING)
 
 
 def eligible_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -199,14 +203,20 @@ def canonical_city_resolution(spark: SparkSession, root: str) -> DataFrame:
 # --- rules ---------------------------------------------------------------------------
 
 
+RULES = ("wrong_origin", "price_missing", "price_low")
+
+
 def violations(properties: DataFrame) -> DataFrame:
+    """One row per listing and rule that any of its rows breaks (flags combined per listing first)."""
     price = F.col("listing_price")
-    rule_tags = F.array_compact(F.array(
-        F.when(F.coalesce(F.col("originatingsystemname") != system_name_of("provider_id"), F.lit(True)), F.lit("wrong_origin")),
-        F.when(price.isNull() | (price == 0), F.lit("price_missing")),
-        F.when((price > 0) & (price < 10000), F.lit("price_low")),
-    ))
-    return properties.select(*LISTING, F.explode(rule_tags).alias("rule")).distinct()
+    broken = {
+        "wrong_origin": F.coalesce(F.col("originatingsystemname") != system_name_of("provider_id"), F.lit(True)),
+        "price_missing": price.isNull() | (price == 0),
+        "price_low": F.coalesce((price > 0) & (price < 10000), F.lit(False)),
+    }
+    flags = properties.groupBy(*LISTING).agg(*[F.bool_or(broken[r]).alias(r) for r in RULES])
+    tags = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
+    return flags.select(*LISTING, F.explode(tags).alias("rule"))
 
 
 def violation_counts(found: DataFrame) -> DataFrame:
