@@ -143,10 +143,17 @@ def provider_rule_filter(spark: SparkSession, root: str) -> DataFrame:
             .select("provider_id", "property_id", "listing_status", "property_type", "property_sub_type").distinct())
 
 
-def resolve_providers(df: DataFrame, alias_col: str, spark: SparkSession) -> DataFrame:
-    """Attach provider id, market and serving code to an alias column (a broadcast of a fixed table)."""
-    table = spark.createDataFrame(provider_aliases(), "known_alias string, alias_provider_id int, market string, serving_code string")
-    return df.join(F.broadcast(table), F.lower(F.trim(df[alias_col])) == table["known_alias"], "left").drop("known_alias")
+def resolve_providers(df: DataFrame, alias_col: str, spark: SparkSession | None = None) -> DataFrame:
+    """Attach provider id, market and serving code to an alias column.
+
+    The alias table is small and fixed, so it is a map literal evaluated in
+    the projection: no join, no shuffle.
+    """
+    entries = []
+    for alias, pid, market, code in provider_aliases():
+        entries += [F.lit(alias), F.struct(F.lit(pid).alias("id"), F.lit(market).alias("market"), F.lit(code).alias("code"))]
+    hit = F.try_element_at(F.create_map(*entries), F.lower(F.trim(F.col(alias_col))))
+    return df.withColumns({"alias_provider_id": hit["id"], "market": hit["market"], "serving_code": hit["code"]})
 
 
 def provider_alias_resolution(spark: SparkSession, root: str) -> DataFrame:
