@@ -29,11 +29,13 @@ OWN_OFFICE_NAMES = ("brightkey homes", "brightkey homes, inc.", "brightkey homes
 # the numeric id as text, the system name, its "wn_" job prefix form, the vendor code
 # and the portal source name all resolve to (provider id, market "ca_<system>", serving vendor code).
 def provider_aliases() -> list[tuple[str, int, str, str]]:
-    rows = []
+    rows, seen = [], set()
     for (pid, system), source in zip(SYSTEM_NAMES.items(), PORTAL_SOURCES):
         code = VENDOR_CODES[pid]
         for alias in (str(pid), system, f"wn_{system}", code.lower(), source.lower()):
-            rows.append((alias, pid, f"ca_{system}", code))
+            if alias not in seen:
+                seen.add(alias)
+                rows.append((alias, pid, f"ca_{system}", code))
     return rows
 
 
