@@ -178,3 +178,12 @@ def hot_split_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     hot_part = big.join(hot_b, keys, "left_semi").join(F.broadcast(small_hot), keys, how)
     cold_part = big.join(hot_b, keys, "left_anti").join(small, keys, how)
     return hot_part.unionByName(cold_part)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows, else unchanged.
+
+    The count is one small action; it is the size check that lets a join
+    skip shuffling its large side.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.providers import portal_source_group
 from ..functions.text import is_true, leading_letters_removed
-from ..operators.keys import keep_one
+from ..operators.keys import broadcast_if_small, keep_one
 from ..sources.tables import Tables
 from .warehouse import FACT_NEWEST, reason_of
 
@@ -122,7 +122,10 @@ def select_regions(portal: DataFrame, serving: DataFrame) -> DataFrame:
                    F.struct(F.lit("county").alias("region_type"), F.lower(F.trim("location.county")).alias("key")))
     docs = serving.select(F.col("_id").alias("doc_id"), F.col("currentListing.vendorMlsId").alias("listing_id"),
                           F.explode(keys).alias("k")).select("doc_id", "listing_id", "k.region_type", "k.key")
-    return regions.join(docs, ["region_type", "key"]).select("region_type", "region_name", "doc_id", "listing_id")
+    # Regions are ZIP codes and counties named by the export: counted, then broadcast when within bounds,
+    # so a county holding most documents is never a hot shuffle partition.
+    return (docs.join(broadcast_if_small(regions), ["region_type", "key"])
+            .select("region_type", "region_name", "doc_id", "listing_id"))
 
 
 def region_selection(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,8 @@ def read_marks(spark: SparkSession, marks_path: str) -> DataFrame | None:
 def extract(properties: DataFrame, marks: DataFrame, as_of: str) -> DataFrame:
     """One row per flow and key, with each (provider, flow)'s next mark."""
     m = marks.groupBy("provider_id").pivot("flow", list(FLOWS)).agg(F.first("mark"))
-    p = properties.join(m, "provider_id")
+    # One row per provider: broadcast, so a provider holding most listings never lands in one task.
+    p = properties.join(F.broadcast(m), "provider_id")
     now = ntz(as_of)
     upd = p.filter((F.col("mls_update_date") > F.col("updated")) & (F.col("mls_update_date") <= now))
     missed = p.filter((F.col("last_update_date") > F.col("missed")) & (F.col("last_update_date") <= now)

@@ -395,3 +395,16 @@ def test_purge_and_clusters_with_hot_split(spark, sf001):
     a = sorted(map(tuple, warehouse.duplicate_clusters(fact, hot_rows=2).collect()))
     b = sorted(map(tuple, warehouse.duplicate_clusters(fact).collect()))
     assert a == b
+
+
+def test_contact_lookups_with_hot_split(spark, sf001):
+    from tallyspark.plans import agents
+
+    props = spark.read.parquet(os.path.join(sf001, "mls_properties.parquet"))
+    fact = spark.read.parquet(os.path.join(sf001, "fact_listings.parquet"))
+    roster = spark.read.parquet(os.path.join(sf001, "agent_roster.parquet"))
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(agents.expected_contacts(props, roster, hot_rows=3)) == rows(agents.expected_contacts(props, roster))
+    assert rows(agents.resolve_contacts(fact, roster, hot_rows=3)) == rows(agents.resolve_contacts(fact, roster))
