@@ -16,13 +16,18 @@ from ..session import ensure_checkpoint_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, hot_rows: int = 1_000_000) -> DataFrame:
     """(node, component) where component is the smallest node id reachable from the node.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the
     same type and is treated as undirected. Nodes without edges are their own
     component. Stars (each member linked to its group's smallest id) keep
     groups linear in size, never quadratic.
+
+    The edge list does not change between rounds, so its hot nodes - nodes
+    with ``hot_rows`` edges or more, such as the hub of a large address
+    group - are found once. Each round joins their edges against a broadcast
+    of those nodes' labels and shuffles only the remaining edges.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -30,10 +35,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
             .filter(F.col("a") != F.col("b")).distinct())
     both = both.checkpoint()
+    hot = both.groupBy("b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= hot_rows).select("b").cache()
+    n_hot = hot.count()
+    if n_hot:
+        hot_b = F.broadcast(hot)
+        hot_edges = both.join(hot_b, "b", "left_semi").checkpoint()
+        cold_edges = both.join(hot_b, "b", "left_anti").checkpoint()
     labels = nodes.select(F.col(node).alias("a")).distinct().withColumn("label", F.col("a")).checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("a", "b").withColumnRenamed("label", "offer"), "b").select("a", "offer")
-        new = (labels.join(offered.groupBy("a").agg(F.min("offer").alias("offer")), "a", "left")
+        as_b = labels.withColumnRenamed("a", "b").withColumnRenamed("label", "offer")
+        if n_hot:
+            offered = (hot_edges.join(F.broadcast(as_b.join(hot_b, "b", "left_semi")), "b")
+                       .unionByName(cold_edges.join(as_b, "b")))
+        else:
+            offered = both.join(as_b, "b")
+        best = offered.groupBy("a").agg(F.min("offer").alias("offer"))
+        new = (labels.join(best, "a", "left")
                .select("a", F.least("label", F.coalesce("offer", "label")).alias("label"))).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "a").filter(F.col("label") != F.col("old")).count()
         labels = new

@@ -165,11 +165,8 @@ def hot_split_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     shuffled join. Supports inner, left, left_semi and left_anti joins. When
     there are no hot keys, or too many to broadcast, it is a plain join.
     """
-    from ..session import ensure_checkpoint_dir
-
     keys = list(keys)
-    ensure_checkpoint_dir(big.sparkSession)
-    hot = hot_keys(big, keys, min_rows).checkpoint()
+    hot = hot_keys(big, keys, min_rows).cache()
     n = hot.count()
     if n == 0 or n > max_hot:
         return big.join(small, keys, how)

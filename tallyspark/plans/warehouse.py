@@ -105,7 +105,7 @@ def duplicate_clusters(fact: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     link_edges = (rows.filter(is_true("is_duplicated") & present("primary_listing_id"))
                   .select(F.col("mlsid").alias("src"), F.col("primary_listing_id").alias("dst"))
                   .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-    comp = connected_components(nodes, address_edges.unionByName(link_edges))
+    comp = connected_components(nodes, address_edges.unionByName(link_edges), hot_rows=hot_rows)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("mlsid"), F.col("component").alias("cluster_id"),
                                                  F.col("size").cast("bigint"))

@@ -408,3 +408,12 @@ def test_contact_lookups_with_hot_split(spark, sf001):
 
     assert rows(agents.expected_contacts(props, roster, hot_rows=3)) == rows(agents.expected_contacts(props, roster))
     assert rows(agents.resolve_contacts(fact, roster, hot_rows=3)) == rows(agents.resolve_contacts(fact, roster))
+
+
+def test_components_with_hot_hubs(spark):
+    # A star of 40 members around node 0, a chain 100-101-102, and an isolated node.
+    nodes = spark.createDataFrame([(i,) for i in list(range(41)) + [100, 101, 102, 200]], "node int")
+    edges = spark.createDataFrame([(i, 0) for i in range(1, 41)] + [(100, 101), (101, 102)], "src int, dst int")
+    a = {r.node: r.component for r in connected_components(nodes, edges, hot_rows=5).collect()}
+    b = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert a == b == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200}
