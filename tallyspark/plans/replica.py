@@ -230,10 +230,15 @@ def listing_rule_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_quantiles(properties: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate 10th, 50th and 90th percentile asking price per provider (Greenwald-Khanna sketch)."""
-    latest = keep_one(properties.filter(F.col("listing_price").isNotNull())
-                      .select(*LISTING, "last_update_date", "listing_price"),
-                      LISTING, [("last_update_date", "desc"), ("listing_price", "asc")])
+    """Approximate 10th, 50th and 90th percentile asking price per provider (Greenwald-Khanna sketch).
+
+    Each listing contributes the price of its newest row (ties to the smaller
+    price); listings whose newest row has no price are left out.
+    """
+    rows = properties.select(*LISTING, "last_update_date", "listing_price",
+                             F.col("listing_price").isNull().alias("_no_price"))
+    latest = keep_one(rows, LISTING, [("last_update_date", "desc"), ("_no_price", "asc"), ("listing_price", "asc")]) \
+        .filter(F.col("listing_price").isNotNull())
     q = F.percentile_approx(F.col("listing_price").cast("double"), [0.1, 0.5, 0.9], accuracy)
     return latest.groupBy("provider_id").agg(q.alias("q")).select(
         "provider_id", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))

@@ -101,11 +101,17 @@ def test_approx_distinct_within_five_percent(spark, sf001):
 def test_price_quantiles_within_rank_bounds(spark, sf001):
     props = spark.read.parquet(os.path.join(sf001, "mls_properties.parquet"))
     got = {r.provider_id: r for r in replica.price_quantiles(props).collect()}
-    latest = keep_one(props.filter("listing_price IS NOT NULL").select("provider_id", "property_id", "last_update_date", "listing_price"),
-                      ["provider_id", "property_id"], [("last_update_date", "desc"), ("listing_price", "asc")])
+    newest = {}
+    for r in props.select("provider_id", "property_id", "last_update_date", "listing_price").collect():
+        k = (r.provider_id, r.property_id)
+        rank = (r.last_update_date is not None, r.last_update_date or 0, r.listing_price is not None,
+                -(r.listing_price or 0))
+        if k not in newest or rank > newest[k][0]:
+            newest[k] = (rank, r.listing_price)
     prices = defaultdict(list)
-    for r in latest.collect():
-        prices[r.provider_id].append(float(r.listing_price))
+    for (pid, _), (_, price) in newest.items():
+        if price is not None:
+            prices[pid].append(float(price))
     import math
     for pid, ps in prices.items():
         ps.sort()
