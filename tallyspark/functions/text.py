@@ -23,9 +23,16 @@ def utrim(c: str | Column) -> Column:
     return F.regexp_replace(col(c), rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$", "")
 
 
+NOT_SPACE = r"[^\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+
 def present(c: str | Column) -> Column:
-    """True when the text is not null and not empty after trimming (never null)."""
-    return F.coalesce(F.length(utrim(c)) > 0, F.lit(False))
+    """True when the text is not null and not empty after trimming (never null).
+
+    Tested as "contains a character that is not white space", which stops at
+    the first such character instead of rewriting the whole text.
+    """
+    return F.coalesce(col(c).rlike(NOT_SPACE), F.lit(False))
 
 
 def blank_to_null(c: str | Column) -> Column:
