@@ -75,3 +75,14 @@ def face_value_time(c: str | Column) -> Column:
     ok = c.rlike(m)
     return F.when(ok, F.try_make_timestamp_ntz(*[p.try_cast("int") for p in parts[:5]],
                                               parts[5].try_cast("decimal(8,6)")))
+
+
+def ntz_as_instant(c: str | Column) -> Column:
+    """A zone-less UTC time as a ``TIMESTAMP`` instant, independent of the session time zone
+    (streams need instants for event-time watermarks)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(EPOCH), col(c)))
+
+
+def instant_as_ntz(c: str | Column) -> Column:
+    """A ``TIMESTAMP`` instant back to the zone-less UTC time, independent of the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), ntz(EPOCH))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import instant_as_ntz, ntz_as_instant
 from ..session import shared_dir
 from .common import run_available, table_stream
 
@@ -38,19 +39,19 @@ def start_unseen_stream(spark: SparkSession, root: str, out: str, checkpoint: st
                         change_delay: str = "1 day", fact_delay: str = "1 day", available_now: bool = True):
     changes = (table_stream(spark, root, "mls_properties")
                .filter(F.col("mls_update_date").isNotNull())
-               .select("provider_id", "property_id", F.col("mls_update_date").cast("timestamp").alias("change_time"))
+               .select("provider_id", "property_id", ntz_as_instant("mls_update_date").alias("change_time"))
                .withWatermark("change_time", change_delay)
                .dropDuplicates(["provider_id", "property_id", "change_time"]))
     facts = (table_stream(spark, root, "fact_listings")
              .select(F.col("provider_id").alias("f_provider"), F.col("mlsid").alias("f_id"),
-                     F.col("modificationtimestamp").cast("timestamp").alias("fact_time"))
+                     ntz_as_instant("modificationtimestamp").alias("fact_time"))
              .filter(F.col("fact_time").isNotNull())
              .withWatermark("fact_time", fact_delay))
     cond = ((F.col("f_provider") == F.col("provider_id")) & (F.col("f_id") == F.col("property_id"))
             & (F.col("fact_time") >= F.col("change_time"))
             & (F.col("fact_time") <= F.col("change_time") + F.expr(f"INTERVAL {grace_hours} HOURS")))
     unseen = (changes.join(facts, cond, "leftOuter").filter(F.col("f_id").isNull())
-              .select("provider_id", "property_id", F.col("change_time").cast("timestamp_ntz").alias("mls_update_date")))
+              .select("provider_id", "property_id", instant_as_ntz("change_time").alias("mls_update_date")))
     writer = unseen.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint) \
         .outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -72,7 +73,7 @@ def streaming_feed_reconcile(spark: SparkSession, root: str, work: str | None =
     if watermark:
         # Only changes whose grace ends at or after the final watermark are still open; their
         # warehouse rows are no older than the change itself, so both inputs are cut first.
-        horizon = F.timestamp_add("HOUR", F.lit(-GRACE_HOURS), F.to_timestamp(F.lit(watermark)).cast("timestamp_ntz"))
+        horizon = F.timestamp_add("HOUR", F.lit(-GRACE_HOURS), instant_as_ntz(F.to_timestamp(F.lit(watermark))))
         changes = changes.filter(F.col("mls_update_date") >= horizon)
         facts = facts.filter(F.col("modificationtimestamp") >= horizon)
     tail = unseen_changes(changes, facts)

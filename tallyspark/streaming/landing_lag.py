@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
+from ..functions.dates import ntz_as_instant
 from ..sources.feeds import drop_date
 from .common import run_available, table_stream, write_partials
 
@@ -24,8 +25,7 @@ def lag_columns(landings: DataFrame) -> DataFrame:
     raw = landings.filter(F.col("feed_class") == "raw").withColumn("_drop", drop_date(F.col("file_path")))
     due = F.timestamp_add("HOUR", F.lit(LATE_AFTER_HOURS), F.to_timestamp_ntz(F.col("_drop")))
     return raw.filter(F.col("_drop").isNotNull()).select(
-        "provider_id", F.to_date("landed_at").alias("landed_day"),
-        (F.col("landed_at").cast("timestamp_ntz") >= due).alias("late"), "landed_at")
+        "provider_id", F.to_date("landed_at").alias("landed_day"), (F.col("landed_at") >= due).alias("late"))
 
 
 def partial_counts(rows: DataFrame) -> DataFrame:
@@ -46,8 +46,7 @@ def combine(partials: DataFrame) -> DataFrame:
 def start_landing_lag_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                              watermark: str = "2 days", available_now: bool = True):
     stream = table_stream(spark, root, "feed_landings")
-    rows = lag_columns(stream.withColumn("landed_at", F.col("landed_at").cast("timestamp"))
-                       .withWatermark("landed_at", watermark))
+    rows = lag_columns(stream.withColumn("_event", ntz_as_instant("landed_at")).withWatermark("_event", watermark))
     writer = (rows.writeStream.foreachBatch(lambda df, bid: write_partials(out)(partial_counts(df), bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

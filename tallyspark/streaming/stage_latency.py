@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import ntz_as_instant
 from ..session import shared_dir
 from .common import run_available, table_stream, write_partials
 
@@ -20,8 +21,8 @@ def latency_rows(tracking: DataFrame) -> DataFrame:
     return t.select(
         "mls", F.date_trunc("hour", F.col("mapper_timestamp")).cast("timestamp_ntz").alias("window_start"),
         complete.alias("complete"),
-        F.when(complete, F.timestamp_diff("SECOND", F.col("mapper_timestamp").cast("timestamp_ntz"),
-                                          F.col("duplicate_cleaner_timestamp").cast("timestamp_ntz"))).alias("latency"))
+        F.when(complete, F.timestamp_diff("SECOND", F.col("mapper_timestamp"),
+                                          F.col("duplicate_cleaner_timestamp"))).alias("latency"))
 
 
 def partials(rows: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def combine(p: DataFrame) -> DataFrame:
 def start_stage_latency_stream(spark: SparkSession, root: str, out: str, checkpoint: str,
                                watermark: str = "6 hours", available_now: bool = True):
     stream = table_stream(spark, root, "stage_tracking")
-    timed = stream.withColumn("_event", F.col("mapper_timestamp").cast("timestamp")).withWatermark("_event", watermark)
+    timed = stream.withColumn("_event", ntz_as_instant("mapper_timestamp")).withWatermark("_event", watermark)
     writer = (timed.writeStream.foreachBatch(lambda df, bid: write_partials(out)(partials(latency_rows(df)), bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
