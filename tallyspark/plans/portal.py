@@ -54,7 +54,7 @@ def served_documents(serving: DataFrame) -> DataFrame:
 def served_homes(homes: DataFrame, serving: DataFrame) -> DataFrame:
     """Homes with ``served`` and the asset count of their newest matching served document."""
     docs = served_documents(serving).select("match_id", "updatedAt", "_id",
-                                            F.coalesce(F.size("assets"), F.lit(0)).alias("assets"))
+                                            F.coalesce(F.array_size("assets"), F.lit(0)).alias("assets"))
     newest = keep_one(docs, ["match_id"], [("updatedAt", "desc"), ("_id", "asc")])
     return (homes.join(newest.withColumnRenamed("match_id", "mls_number"), "mls_number", "left")
             .withColumn("served", F.col("_id").isNotNull()).drop("_id", "updatedAt"))

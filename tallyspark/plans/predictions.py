@@ -79,7 +79,7 @@ def curve_faults(predictions: DataFrame) -> DataFrame:
 
     walked = F.aggregate(F.coalesce("predictions", F.array().cast(p.schema["predictions"].dataType)), zero, step)
     return p.select(F.col("listingId").alias("listing_id"),
-                    F.coalesce(F.size("predictions"), F.lit(0)).cast("bigint").alias("points"),
+                    F.coalesce(F.array_size("predictions"), F.lit(0)).cast("bigint").alias("points"),
                     walked["af"].cast("bigint").alias("amount_faults"),
                     walked["pf"].cast("bigint").alias("probability_faults")).withColumn(
         "faulty", (F.col("amount_faults") > 0) | (F.col("probability_faults") > 0))

@@ -109,7 +109,7 @@ def gather_events(open_houses: DataFrame) -> DataFrame:
     return (ev.groupBy("provider_id", "listing_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_set("e")).alias("events"))
             .select("provider_id", "listing_id", "events",
-                    (F.col("rows") - F.size("events")).cast("bigint").alias("repeats")))
+                    (F.col("rows") - F.array_size("events")).cast("bigint").alias("repeats")))
 
 
 def collect_listing_events(spark: SparkSession, root: str) -> DataFrame:

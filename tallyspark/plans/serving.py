@@ -36,7 +36,7 @@ def listing_agent(experts: str = "expertsInfo"):
 
 def asset_count(c: str = "assets"):
     """Number of photos on a document; 0 when the array is null."""
-    return F.coalesce(F.size(F.col(c)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.array_size(F.col(c)), F.lit(0)).cast("bigint")
 
 
 def masked_keys(tracking: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def flatten_serving(serving: DataFrame) -> DataFrame:
         F.col("location.county").alias("county"),
         F.col("location.address1").alias("address"),
         asset_count().alias("photo_count"),
-        F.when(is_true("hasOpenHouse"), F.coalesce(F.size("openHouse"), F.lit(0))).otherwise(0).cast("bigint").alias("event_count"),
+        F.when(is_true("hasOpenHouse"), F.coalesce(F.array_size("openHouse"), F.lit(0))).otherwise(0).cast("bigint").alias("event_count"),
         agent["agentName"].alias("agent_name"),
         F.col("updatedAt").alias("updated_at"),
     )

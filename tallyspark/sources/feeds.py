@@ -123,10 +123,10 @@ def parse_compact_pages(landings: DataFrame, entity: str = "listing") -> DataFra
     """Positional rows of compact XML listing pages by the standard (13) or multi-unit (16) layout."""
     pages = xml_page_parts(unique_pages(landings.filter((F.col("feed_class") == "xml") & (F.col("entity") == entity))))
     rows = (pages.filter(~F.col("error_page"))
-            .select(*PAGE_KEY, "declared_total", (F.size("columns") == 16).alias("multi"),
+            .select(*PAGE_KEY, "declared_total", (F.array_size("columns") == 16).alias("multi"),
                     F.posexplode("data").alias("row_no", "raw"))
             .withColumn("f", split_delimited(F.col("raw"))))
-    accepted = F.when(F.col("multi"), F.size("f") >= 16).otherwise(F.size("f") >= 13)
+    accepted = F.when(F.col("multi"), F.array_size("f") >= 16).otherwise(F.array_size("f") >= 13)
 
     def field(name: str) -> Column:
         def at(layout):
@@ -152,8 +152,8 @@ def xml_header_records(landings: DataFrame, entity: str = "listing") -> DataFram
     rows = (pages.filter(~F.col("error_page"))
             .select(*PAGE_KEY, "columns", F.posexplode("data").alias("row_no", "raw"))
             .withColumn("f", split_delimited(F.col("raw")))
-            .filter(F.size("f") >= F.size("columns")))
-    n = F.least(F.size("columns"), F.size("f"))
+            .filter(F.array_size("f") >= F.array_size("columns")))
+    n = F.least(F.array_size("columns"), F.array_size("f"))
     return rows.select(*PAGE_KEY, "row_no", "columns", "f",
                        F.map_from_arrays(F.slice("columns", 1, n), F.slice("f", 1, n)).alias("rec"))
 
@@ -201,7 +201,7 @@ def fold_case(m: Column, values: bool = True) -> tuple[Column, Column]:
 
     folded = F.map_from_entries(F.aggregate(tagged, init, step)["kv"])
     keys = F.map_keys(m)
-    collided = F.size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.size(keys)
+    collided = F.array_size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.array_size(keys)
     return folded, collided
 
 
