@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.dates import ntz, parse_listing_date
-from ..functions.providers import map_literal, system_name_of
-from ..functions.text import is_true, present
+from ..functions.providers import system_name_of
+from ..functions.text import present
 from ..functions.timelabels import with_time_label
 from ..operators.keys import keep_one, newest_n
 from ..sources.tables import Tables

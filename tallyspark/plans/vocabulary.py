@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.providers import map_literal, provider_aliases
+from ..functions.providers import provider_aliases
 from ..functions.text import col, present
 from ..sources.tables import Tables
 
