@@ -79,7 +79,12 @@ _ACTIVE = ("Active", "Active Under Contract", "Back on Market", "Coming Soon", "
            "New", "Pending", "Pending (Do Not Show)", "Pending Sale", "Price Change")
 _SINGLE = ("single family residence", "condominium", "townhouse", "manufactured home", "loft", "stock cooperative")
 _MULTI = ("duplex", "triplex", "quadruplex", "2 units")
+_V1_ACTIVE = ("Active", "Pending")
 PROVIDER_RULES = {
+    # The earlier rule set: only Active and Pending statuses, single-unit homes need rooms everywhere.
+    "v1": {pid: dict(type_column="property_sub_type", case_sensitive=False, multi=_MULTI, single=_SINGLE,
+                     active=_V1_ACTIVE, exclude_origins=(), exclude_agent_pattern=None)
+           for pid in (1, 2, 3, 4, 5, 7, 9)},
     "v2": {
         1: dict(type_column="property_sub_type", case_sensitive=False, multi=_MULTI, single=_SINGLE, active=_ACTIVE,
                 exclude_origins=(), exclude_agent_pattern=None),
@@ -137,9 +142,9 @@ def apply_provider_rules(properties: DataFrame, version: str = "v2") -> DataFram
     return properties.filter(cond)
 
 
-def provider_rule_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Replica listings that pass their provider's type, room, status, origin and agent rules."""
-    return (apply_provider_rules(Tables(spark, root).mls_properties)
+def provider_rule_filter(spark: SparkSession, root: str, version: str = "v2") -> DataFrame:
+    """Replica listings that pass their provider's type, room, status, origin and agent rules (a rule version)."""
+    return (apply_provider_rules(Tables(spark, root).mls_properties, version)
             .select("provider_id", "property_id", "listing_status", "property_type", "property_sub_type").distinct())
 
 

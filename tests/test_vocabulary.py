@@ -67,3 +67,13 @@ def test_validation_gates(spark):
                    "d4.json": ("basic", "agentid_not_number")}
     one_day = feeds.validate_drops(land, day="2026-06-02").count()
     assert one_day == 0
+
+
+def test_rule_versions_differ_only_where_configured(spark):
+    df = spark.createDataFrame([
+        (1, "active", "Residential", "Condominium", "Active", 2, None, "axmls", "8"),
+        (1, "coming_soon", "Residential", "Condominium", "Coming Soon", 2, None, "axmls", "8"),
+        (2, "shared_origin", "Residential", "Condominium", "Active", 2, 1.0, "xshare", "8")], PROPS)
+    v1 = {r.property_id for r in vocabulary.apply_provider_rules(df, "v1").collect()}
+    v2 = {r.property_id for r in vocabulary.apply_provider_rules(df, "v2").collect()}
+    assert v1 == {"active", "shared_origin"} and v2 == {"active", "coming_soon"}
