@@ -1,10 +1,10 @@
-"""Connected components over an edge DataFrame, by iterated minimum-label propagation.
+"""Connected components over an edge DataFrame, by alternating star contractions.
 
-Every node starts labelled with itself; each round gives a node the smallest
-label among itself and its neighbours, and a round that changes nothing ends
-the loop. Only a count of changed labels reaches the driver. The label table
-is checkpointed each round so the lineage stays one round deep and a lost
-executor recomputes at most one round.
+Each round links every node's larger neighbours, then its smaller ones, to the smallest node known in its
+neighbourhood, until every component is one star around its smallest node. Paths shorten by a factor each
+round, so the number of rounds grows with the logarithm of the longest path; there is no round limit. One
+row (a count and a checksum of the edges) reaches the driver per round. The edges are checkpointed each
+round, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -15,45 +15,44 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_rounds: int = 100, hot_rows: int = 1_000_000) -> DataFrame:
-    """(node, component) where component is the smallest node id reachable from the node.
+def _star(edges: DataFrame, members: F.Column) -> DataFrame:
+    """Link each node's neighbours ``b`` chosen by ``members``, to the smallest of the node and its neighbours."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    return (edges.join(smallest, "a").filter(members)
+            .select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+            .filter(F.col("a") != F.col("b")).distinct())
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the
-    same type and is treated as undirected. Nodes without edges are their own
-    component. Stars (each member linked to its group's smallest id) keep
-    groups linear in size, never quadratic.
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round: the larger neighbours first, then the smaller ones together with the node itself."""
+    larger = _star(_both_ways(edges), F.col("b") > F.col("a"))
+    down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    own = down.select("a", F.col("a").alias("b"))
+    return _star(down.unionByName(own.distinct()), F.lit(True))
 
-    The edge list does not change between rounds, so its hot nodes - nodes
-    with ``hot_rows`` edges or more, such as the hub of a large address
-    group - are found once. Each round joins their edges against a broadcast
-    of those nodes' labels and shuffles only the remaining edges.
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
+    """(node, component) where component is the smallest node id reachable from the node.
+
+    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the same type and is treated as
+    undirected. Nodes without edges are their own component; null ends are left out. A hub's edges meet only
+    in partial aggregates and plain equi-joins, which adaptive execution splits.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .filter(F.col("a") != F.col("b")).distinct())
-    both = both.checkpoint()
-    hot = both.groupBy("b").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= hot_rows).select("b").cache()
-    n_hot = hot.count()
-    if n_hot:
-        hot_b = F.broadcast(hot)
-        hot_edges = both.join(hot_b, "b", "left_semi").checkpoint()
-        cold_edges = both.join(hot_b, "b", "left_anti").checkpoint()
-    labels = nodes.select(F.col(node).alias("a")).distinct().withColumn("label", F.col("a")).checkpoint()
-    for _ in range(max_rounds):
-        as_b = labels.withColumnRenamed("a", "b").withColumnRenamed("label", "offer")
-        if n_hot:
-            offered = (hot_edges.join(F.broadcast(as_b.join(hot_b, "b", "left_semi")), "b")
-                       .unionByName(cold_edges.join(as_b, "b")))
-        else:
-            offered = both.join(as_b, "b")
-        best = offered.groupBy("a").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "a", "left")
-               .select("a", F.least("label", F.coalesce("offer", "label")).alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "a").filter(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+    ensure_checkpoint_dir(nodes.sparkSession)
+    links = (edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+             .filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
             break
-    return labels.select(F.col("a").alias(node), F.col("label").alias("component"))
+        seen = state
+        links = _contract(links).checkpoint()
+    stars = links.select(F.col("a").alias(node), F.col("b").alias("_low"))
+    return (nodes.select(node).distinct().join(stars, node, "left")
+            .select(node, F.coalesce("_low", node).alias("component")))

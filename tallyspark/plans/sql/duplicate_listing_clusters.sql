@@ -1,5 +1,5 @@
 WITH RECURSIVE rows AS (
-  SELECT mlsid, regexp_replace(trim(lower(listingaddress)), '\s+', ' ', 'g') AS addr, substr(trim(zipcode), 1, 5) AS z,
+  SELECT mlsid, trim(regexp_replace(lower(listingaddress), '\s+', ' ', 'g')) AS addr, substr(trim(zipcode), 1, 5) AS z,
          is_duplicated, primary_listing_id
   FROM fact_listings
 ), nodes AS (SELECT DISTINCT mlsid FROM rows),

@@ -86,26 +86,25 @@ def missing_reason_explain(spark: SparkSession, root: str) -> DataFrame:
     return explain_missing(t.mls_properties, t.fact_listings, t.city_lookup)
 
 
-def duplicate_clusters(fact: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def duplicate_clusters(fact: DataFrame) -> DataFrame:
     """Clusters of warehouse listings describing the same home, with their sizes.
 
     Each address group is a star around its smallest id (linear in the group,
-    never all pairs); groups of ``hot_rows`` listings or more are joined to
-    their hub through a broadcast.
+    never all pairs). Addresses that differ only in case or white space match.
     """
-    addr = F.regexp_replace(F.trim(F.lower("listingaddress")), r"\s+", " ")
+    addr = F.trim(F.regexp_replace(F.lower("listingaddress"), r"\s+", " "))
     zip5 = F.substring(F.trim("zipcode"), 1, 5)
     rows = fact.select("mlsid", addr.alias("addr"), zip5.alias("zip5"), "is_duplicated", "primary_listing_id")
     nodes = rows.select(F.col("mlsid").alias("node")).distinct()
     homes = rows.filter(F.col("addr").isNotNull() & (F.col("addr") != "") & F.col("zip5").isNotNull()) \
                 .select("mlsid", "addr", "zip5").distinct()
     hubs = homes.groupBy("addr", "zip5").agg(F.min("mlsid").alias("hub"))
-    address_edges = (hot_split_join(homes, hubs, ["addr", "zip5"], "inner", min_rows=hot_rows)
+    address_edges = (homes.join(hubs, ["addr", "zip5"])
                      .select(F.col("mlsid").alias("src"), F.col("hub").alias("dst")))
     link_edges = (rows.filter(is_true("is_duplicated") & present("primary_listing_id"))
                   .select(F.col("mlsid").alias("src"), F.col("primary_listing_id").alias("dst"))
                   .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"))
-    comp = connected_components(nodes, address_edges.unionByName(link_edges), hot_rows=hot_rows)
+    comp = connected_components(nodes, address_edges.unionByName(link_edges))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("mlsid"), F.col("component").alias("cluster_id"),
                                                  F.col("size").cast("bigint"))

@@ -1,6 +1,7 @@
 """Brute-force, round-trip and restart checks for jobs whose result SQL cannot state simply."""
 
 import os
+import random
 import tempfile
 from collections import defaultdict
 
@@ -58,6 +59,27 @@ def test_components_on_a_chain(spark):
     assert got == {**{str(i): "0" for i in range(7)}, "7": "7", "8": "8", "9": "9"}
 
 
+def test_components_on_a_long_shuffled_chain(spark, monkeypatch):
+    from tallyspark.operators import graph
+
+    rounds, contract = [], graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda links: rounds.append(1) or contract(links))
+    order = random.Random(1).sample(range(1000), 1000)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src int, dst int")
+    got = connected_components(spark.range(1000).toDF("node"), edges)
+    assert [r.component for r in got.select("component").distinct().collect()] == [0]
+    assert len(rounds) < 20
+
+
+def test_addresses_match_whatever_their_white_space(spark):
+    from tallyspark.plans.warehouse import duplicate_clusters
+
+    rows = [("b", "\t1 Main  St"), ("a", "1 main\tst\n"), ("c", "1 mainst")]
+    fact = spark.createDataFrame([(i, a, "94000", False, None) for i, a in rows], "mlsid string, listingaddress string,"
+                                 " zipcode string, is_duplicated boolean, primary_listing_id string")
+    assert {r.mlsid: r.cluster_id for r in duplicate_clusters(fact).collect()} == {"a": "a", "b": "a", "c": "c"}
+
+
 def _inside(ring, x, y):
     inside, n = False, len(ring)
     for i in range(n):
@@ -416,10 +438,9 @@ def test_contact_lookups_with_hot_split(spark, sf001):
     assert rows(agents.resolve_contacts(fact, roster, hot_rows=3)) == rows(agents.resolve_contacts(fact, roster))
 
 
-def test_components_with_hot_hubs(spark):
+def test_components_of_a_star_and_a_chain(spark):
     # A star of 40 members around node 0, a chain 100-101-102, and an isolated node.
     nodes = spark.createDataFrame([(i,) for i in list(range(41)) + [100, 101, 102, 200]], "node int")
     edges = spark.createDataFrame([(i, 0) for i in range(1, 41)] + [(100, 101), (101, 102)], "src int, dst int")
-    a = {r.node: r.component for r in connected_components(nodes, edges, hot_rows=5).collect()}
-    b = {r.node: r.component for r in connected_components(nodes, edges).collect()}
-    assert a == b == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200}
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200}
