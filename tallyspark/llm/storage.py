@@ -1,11 +1,16 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder, and a scan-side filter of bounded size."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import shared_dir
 
+SLOTS = 1 << 18
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write the rows once as Parquet under the shared checkpoint folder and read them back.
@@ -15,3 +20,14 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = shared_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not among the wanted ones, without a shuffle of the rows.
+
+    At most ``SLOTS`` hash slots of wanted keys are broadcast, whatever the number of keys. Rows that share a slot
+    with a wanted key stay, so an exact join or grouping must follow.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).alias("_slot")
+    return (rows.withColumn("_slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "_slot", "left_semi")
+            .drop("_slot"))
