@@ -62,8 +62,6 @@ def prefix_size(size: int, percent: int) -> int:
 
 def shingle_prefixes(texts: DataFrame, classes: np.ndarray, percent: int) -> DataFrame:
     """(doc_id, size, print_a, print_b, prefix) per text: set size, a 128-bit fingerprint, first members."""
-    order = texts.sparkSession.sparkContext.broadcast(classes)
-
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, a, b, prefixes = [], [], [], []
@@ -71,7 +69,7 @@ def shingle_prefixes(texts: DataFrame, classes: np.ndarray, percent: int) -> Dat
                 sizes.append(len(members))
                 a.append(int(members.sum().astype(np.int64)))
                 b.append(int((members * (members >> np.uint64(32) | np.uint64(1))).sum().astype(np.int64)))
-                prefixes.append(_ordered(members, order.value)[:prefix_size(len(members), percent)].view(np.int64))
+                prefixes.append(_ordered(members, classes)[:prefix_size(len(members), percent)].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
                  pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "size", "print_a", "print_b", "prefix"])
@@ -82,11 +80,9 @@ def shingle_prefixes(texts: DataFrame, classes: np.ndarray, percent: int) -> Dat
 
 def _jaccard_links(pairs: DataFrame, texts: DataFrame, classes: np.ndarray, percent: int) -> DataFrame:
     """The pairs (src, dst) whose whole sets reach the similarity, searched in one prefix tree per ``src``."""
-    order = texts.sparkSession.sparkContext.broadcast(classes)
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [_ordered(members, order.value).tobytes() for members in shingle_sets(batch.column(1))]
+            keys = [_ordered(members, classes).tobytes() for members in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["doc_id", "keys"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,10 +29,10 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
 
     A space is put in front and spaces count as the whitespace marker; characters without a piece are spelled in
     bytes. Nulls and empty texts give an empty array. All columns stay, except that a former ``pieces`` is
-    replaced. The vocabulary is broadcast, with a size set by the model.
+    replaced. The vocabulary goes out with the function; the model sets its size.
     """
     rows = documents.drop("pieces")
-    vocabulary = documents.sparkSession.sparkContext.broadcast(load_pieces(model))
+    vocabulary = load_pieces(model)
     place = rows.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +41,7 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
             for _, raw, offsets in text_slices(batch.column(place)):
                 filled = np.diff(offsets) > 0
                 spaced = np.insert(raw, offsets[:-1][filled], 0x20)
-                found, first = vocabulary.value.segment(spaced, offsets + np.r_[0, np.cumsum(filled)])
+                found, first = vocabulary.segment(spaced, offsets + np.r_[0, np.cumsum(filled)])
                 ids.append(found)
                 counts.append(np.diff(first))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
@@ -55,14 +55,14 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """The rows with ``decoded``, the text that their ``pieces`` spell; null or empty arrays give an empty text."""
     rows = encoded.drop("decoded")
-    vocabulary = encoded.sparkSession.sparkContext.broadcast(load_pieces(model))
+    vocabulary = load_pieces(model)
     place = rows.columns.index("pieces")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(place).fill_null([])
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            texts = [vocabulary.value.join(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+            texts = [vocabulary.join(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
 
