@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -21,6 +21,7 @@ from .shingles import shingle_sets
 from .storage import stored
 
 SLOTS = 1 << 16
+ID_BITS = 1 << 24
 PERCENT = 80
 
 
@@ -78,10 +79,31 @@ def shingle_prefixes(texts: DataFrame, classes: np.ndarray, percent: int) -> Dat
         convert, "doc_id long, size long, print_a long, print_b long, prefix array<long>")
 
 
+def _id_bits(ids: DataFrame) -> np.ndarray:
+    """``ID_BITS`` bits with the hash slot of each ``doc_id`` set: two megabytes, whatever the number of ids."""
+    slot = _id_slot()
+    rows = (ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    bits = np.zeros(ID_BITS // 8, dtype=np.uint8)
+    for r in rows:
+        start = (r.bucket - 1) * len(r.bits)
+        bits[start:start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return bits
+
+
+def _id_slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+
+
 def _jaccard_links(pairs: DataFrame, texts: DataFrame, classes: np.ndarray, percent: int) -> DataFrame:
-    """The pairs (src, dst) whose whole sets reach the similarity, searched in one prefix tree per ``src``."""
+    """The pairs (src, dst) whose whole sets reach the similarity, searched in one prefix tree per ``src``.
+
+    Sets are made only for texts that are likely in a pair, inside the scan, so no text is shuffled.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slots = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array((wanted[slots >> 3] >> (slots & 7)) & 1 == 1))
             keys = [_ordered(members, classes).tobytes() for members in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["doc_id", "keys"])
 
@@ -98,9 +120,9 @@ def _jaccard_links(pairs: DataFrame, texts: DataFrame, classes: np.ndarray, perc
                     found[1].append(batch.column(1)[begin + index].as_py())
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["src", "dst"])
 
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    known = stored(texts.select("doc_id", "text").join(ends, "doc_id", "left_semi")
-                   .mapInArrow(sets, "doc_id long, keys binary"), "ngram-sets")
+    wanted = _id_bits(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")))
+    known = stored(texts.select("doc_id", "text", _id_slot().alias("slot")).mapInArrow(sets, "doc_id long, keys binary"),
+                   "ngram-sets")
     members = known.select(F.col("doc_id").alias("dst"), F.col("keys").alias("member"))
     probes = known.select(F.col("doc_id").alias("src"), F.col("keys").alias("probe"))
     return (pairs.join(members, "dst").join(probes, "src").select("src", "dst", "probe", "member")
@@ -108,11 +130,15 @@ def _jaccard_links(pairs: DataFrame, texts: DataFrame, classes: np.ndarray, perc
 
 
 def _meetings(reps: DataFrame) -> DataFrame:
-    """(key, node, size, place, low) for each prefix member that several sets share; ``low`` is the smallest node."""
-    places = reps.select("node", "size", F.posexplode("prefix").alias("place", "key"))
+    """(key, node, size, last, place, low) for each prefix member that several sets share.
+
+    ``last`` is the set's last prefix member and ``low`` the smallest node that shares this one.
+    """
+    places = reps.select("node", "size", F.element_at("prefix", -1).alias("last"),
+                         F.posexplode("prefix").alias("place", "key"))
     shared = (places.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .filter(F.col("low") < F.col("high")).select("key", "low"))
-    return places.join(shared, "key").select("key", "node", "size", "place", "low")
+    return places.join(shared, "key").select("key", "node", "size", "last", "place", "low")
 
 
 def _first_pairs(meetings: DataFrame) -> DataFrame:
@@ -129,14 +155,15 @@ def _remaining_pairs(meetings: DataFrame, labels: DataFrame, percent: int) -> Da
 
     Keys whose sets are all in one class are done. For the rest, classes meet first and then their sets, so sets
     of one class are never compared. A pair stays if the sizes fit, if each shared member's places leave enough
-    members before and after it, and if the shared members plus the longer remainder suffice.
+    members before and after it, and if the shared members suffice together with what one set has behind its
+    prefix: of two sets, the one whose prefix ends first can share nothing else.
     """
     met = meetings.drop("low").join(labels, "node")
     open_keys = (met.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"))
                  .filter(F.col("a") < F.col("b")).select("key"))
     met = stored(met.join(open_keys, "key"), "ngram-open")
     sides = met.select("key", "label").distinct()
-    left, right = (met.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "place", "label")))
+    left, right = (met.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "last", "place", "label")))
                    for side in "ab")
     classes = (sides.withColumnRenamed("label", "label_a").join(sides.withColumnRenamed("label", "label_b"), "key")
                .filter(F.col("label_a") < F.col("label_b")))
@@ -146,12 +173,12 @@ def _remaining_pairs(meetings: DataFrame, labels: DataFrame, percent: int) -> Da
     pairs = (classes.join(left, ["key", "label_a"]).join(right, ["key", "label_b"])
              .filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
              .filter((100 + percent) * possible >= needed)
-             .groupBy(F.least("node_a", "node_b").alias("src"), F.greatest("node_a", "node_b").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("met"), F.max(F.greatest("size_a", "size_b")).alias("larger"),
-                  F.max(F.least("size_a", "size_b")).alias("smaller")))
-    beyond = F.ceil(F.lit(percent) * F.col("larger") / 100) - 1
-    return (pairs.filter((100 + percent) * (F.col("met") + F.least("smaller", beyond))
-                         >= percent * (F.col("smaller") + F.col("larger"))).select("src", "dst"))
+             .groupBy("node_a", "node_b", "size_a", "size_b", "last_a", "last_b").agg(F.count(F.lit(1)).alias("met")))
+    first = (F.when(F.col("last_a") < F.col("last_b"), F.col("size_a"))
+             .when(F.col("last_a") > F.col("last_b"), F.col("size_b")).otherwise(F.least("size_a", "size_b")))
+    behind = F.ceil(first * percent / 100) - 1
+    return (pairs.filter((100 + percent) * (F.col("met") + F.least("size_a", "size_b", behind)) >= needed)
+            .select(F.least("node_a", "node_b").alias("src"), F.greatest("node_a", "node_b").alias("dst")))
 
 
 def ngram_classes(texts: DataFrame, percent: int = PERCENT) -> DataFrame:
