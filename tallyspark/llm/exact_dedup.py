@@ -45,7 +45,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     size, head = F.length(body).alias("size"), F.xxhash64(F.left(body, F.lit(HEAD_CHARS))).alias("head")
     brief = stored(documents.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("chars"), size, head),
                    "exact-brief")
-    alike = stored(_repeated(_repeated(brief, ["size"]), ["size", "head"]), "exact-alike")
+    same_size = stored(_repeated(brief, ["size"]), "exact-sizes")  # so that a common length doesn't stay in one task
+    alike = stored(_repeated(same_size, ["size", "head"]), "exact-alike")
     hashed = (likely_among(documents.select("doc_id", "text", size, head), alike, ["size", "head"])
               .select("doc_id", text_digest("text").alias("digest")))
     full = stored(alike.join(hashed, "doc_id"), "exact-full")
