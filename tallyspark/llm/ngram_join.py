@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.graph import connected_components
 from ..sources.tables import read_table
 from .prefix_tree import build_tree, search_tree
-from .shingles import shingle_sets
+from .shingles import parts, shingle_sets
 from .storage import stored
 
 SLOTS = 1 << 16
@@ -34,7 +34,7 @@ def shingle_order(texts: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(SLOTS, dtype=np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             members = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0))])
             loads += np.bincount((members % SLOTS).astype(np.int64), minlength=SLOTS)
         used = np.flatnonzero(loads)
@@ -64,7 +64,7 @@ def prefix_size(size: int, percent: int) -> int:
 def shingle_prefixes(texts: DataFrame, classes: np.ndarray, percent: int) -> DataFrame:
     """(doc_id, size, print_a, print_b, prefix) per text: set size, a 128-bit fingerprint, first members."""
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sizes, a, b, prefixes = [], [], [], []
             for members in shingle_sets(batch.column(1)):
                 sizes.append(len(members))
@@ -101,14 +101,14 @@ def _jaccard_links(pairs: DataFrame, texts: DataFrame, classes: np.ndarray, perc
     Sets are made only for texts that are likely in a pair, inside the scan, so no text is shuffled.
     """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             slots = batch.column(2).to_numpy() - 1
             batch = batch.filter(pa.array((wanted[slots >> 3] >> (slots & 7)) & 1 == 1))
             keys = [_ordered(members, classes).tobytes() for members in shingle_sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], ["doc_id", "keys"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             src = batch.column(0).to_numpy()
             starts = np.flatnonzero(np.r_[True, src[1:] != src[:-1]]) if len(src) else []
             found: tuple[list, list] = ([], [])

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from ..sources.tables import read_table
 from .pieces import load_pieces
-from .shingles import text_slices
+from .shingles import parts, text_slices
 
 MODEL = "piece_bpe_32k.model"
 
@@ -36,7 +36,7 @@ def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     place = rows.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
             for _, raw, offsets in text_slices(batch.column(place)):
                 filled = np.diff(offsets) > 0
@@ -59,7 +59,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     place = rows.columns.index("pieces")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             lists = batch.column(place).fill_null([])
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             texts = [vocabulary.join(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]

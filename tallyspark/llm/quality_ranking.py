@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .shingles import parts
 from .storage import stored
 from .toxicity import fold
 
@@ -67,7 +68,7 @@ def train_ranking(documents: DataFrame, labels: DataFrame) -> RankingModel:
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(LABELLED))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             rows = [[float(x) for x in measure(text.as_py())] for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["x", "quality"])
 
@@ -87,7 +88,7 @@ def rank_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     model = train_ranking(documents, labels)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             strengths = [model.strength(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(strengths, pa.float64())], ["doc_id", "strength"])
 

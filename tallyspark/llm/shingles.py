@@ -14,6 +14,7 @@ import pyarrow as pa
 
 WORDS = 5
 SLICE_BYTES = 1 << 20
+PART_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
@@ -32,6 +33,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``PART_ROWS`` rows, so that a worker holds the results of few texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(start, PART_ROWS)
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, grown on demand."""
     if len(_powers["up"]) < size:

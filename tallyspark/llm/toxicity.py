@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .shingles import parts
 from .storage import stored
 
 CONFIRMED, UNLABELLED, FEATURES = 6_000, 18_000, 1_024
@@ -112,7 +113,7 @@ def _telling_features(sample: DataFrame, sizes: dict[bool, int]) -> list[str]:
     """The ``FEATURES`` word features whose share among toxic texts stands out most from the unlabelled ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
-        for batch in batches:
+        for batch in parts(batches):
             for text, confirmed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen.update((f, confirmed) for f in word_features(text))
         yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in seen], pa.string()),
@@ -144,7 +145,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     places = {f: i for i, f in enumerate(names)}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             rows = []
             for text in batch.column(0).to_pylist():
                 row = np.zeros(len(places), dtype=bool)
@@ -163,7 +164,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) of every whole text; nulls and empty texts score as texts without any word."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             scores = [float(model.score(text.as_py())) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
