@@ -26,13 +26,13 @@ PORTAL_SOURCES = ("AX MLS", "CR Data Share", "QF Board", "BN Assoc", "SP MLS", "
 OWN_OFFICE_NAMES = ("brightkey homes", "brightkey homes, inc.", "brightkey homes inc", "brightkey homes, inc")
 
 # Provider aliases used by feeds and jobs, derived by rule from the system names:
-# the numeric id as text, the system name, its "wn_" job prefix form, the vendor code
-# and the portal source name all resolve to (provider id, market "ca_<system>", serving vendor code).
+# the numeric id as text, the system name, the vendor code and the
+# portal source name all resolve to (provider id, market "ca_<system>", serving vendor code).
 def provider_aliases() -> list[tuple[str, int, str, str]]:
     rows, seen = [], set()
     for (pid, system), source in zip(SYSTEM_NAMES.items(), PORTAL_SOURCES):
         code = VENDOR_CODES[pid]
-        for alias in (str(pid), system, f"wn_{system}", code.lower(), source.lower()):
+        for alias in (str(pid), system, code.lower(), source.lower()):
             if alias not in seen:
                 seen.add(alias)
                 rows.append((alias, pid, f"ca_{system}", code))

@@ -35,7 +35,7 @@ def orphan_agent_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_usable(*cols: str):
-    """The first column value that is not null or blank (``get_first``)."""
+    """The first column value that is not null or blank."""
     return F.coalesce(*[blank_to_null(c) for c in cols])
 
 

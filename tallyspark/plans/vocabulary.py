@@ -80,6 +80,8 @@ _ACTIVE = ("Active", "Active Under Contract", "Back on Market", "Coming Soon", "
 _SINGLE = ("single family residence", "condominium", "townhouse", "manufactured home", "loft", "stock cooperative")
 _MULTI = ("duplex", "triplex", "quadruplex", "2 units")
 _V1_ACTIVE = ("Active", "Pending")
+# Property types that two providers require besides the subtype: accepted as they are, and accepted with rooms.
+_HOMES = (("residential income",), ("residential",))
 PROVIDER_RULES = {
     # The earlier rule set: only Active and Pending statuses, single-unit homes need rooms everywhere.
     "v1": {pid: dict(type_column="property_sub_type", case_sensitive=False, multi=_MULTI, single=_SINGLE,
@@ -88,7 +90,7 @@ PROVIDER_RULES = {
     "v2": {
         1: dict(type_column="property_sub_type", case_sensitive=False, multi=_MULTI, single=_SINGLE, active=_ACTIVE,
                 exclude_origins=(), exclude_agent_pattern=None),
-        2: dict(type_column="property_sub_type", fallback_column="property_type", case_sensitive=False, multi=_MULTI,
+        2: dict(type_column="property_sub_type", homes=_HOMES, untyped=True, case_sensitive=False, multi=_MULTI,
                 single=_SINGLE, active=_ACTIVE, exclude_origins=("xshare", "neighbor board"),
                 exclude_agent_pattern=r"^0+$"),
         3: dict(type_column="property_sub_type", case_sensitive=True, multi=("Duplex", "Triplex", "Quadruplex", "2 Units"),
@@ -101,32 +103,35 @@ PROVIDER_RULES = {
                 exclude_origins=(), exclude_agent_pattern=None),
         7: dict(type_column="property_sub_type", case_sensitive=False, multi=_MULTI, single=_SINGLE, active=_ACTIVE,
                 exclude_origins=(), exclude_agent_pattern=None),
-        9: dict(type_column="property_sub_type", also_column="property_type", case_sensitive=False, multi=_MULTI,
-                single=_SINGLE + ("residential",), active=_ACTIVE, exclude_origins=("xshare", "neighbor board"),
+        9: dict(type_column="property_sub_type", homes=_HOMES, untyped=False, case_sensitive=False, multi=_MULTI,
+                single=_SINGLE, active=_ACTIVE, exclude_origins=("xshare", "neighbor board"),
                 exclude_agent_pattern=None),
     },
 }
 
 
-def _type_test(cfg: dict, values) -> F.Column:
-    cols = [cfg["type_column"]]
-    if cfg.get("also_column"):
-        cols.append(cfg["also_column"])
-    tests = []
-    for c in cols:
-        v = F.col(c)
-        if cfg.get("fallback_column") and c == cfg["type_column"]:
-            v = F.coalesce(v, F.col(cfg["fallback_column"]))
-        tests.append(v.isin(*values) if cfg["case_sensitive"] else F.lower(v).isin(*[x.lower() for x in values]))
-    out = tests[0]
-    for t in tests[1:]:
-        out = out | t
-    return out
+def _one_of(column: str, values, case_sensitive: bool = False) -> F.Column:
+    col = F.col(column)
+    return col.isin(*values) if case_sensitive else F.lower(col).isin(*[x.lower() for x in values])
+
+
+def _type_test(cfg: dict, rooms: F.Column) -> F.Column:
+    """Multi-unit subtypes, and single-unit ones with rooms. Where ``homes`` is set, the property type must fit too;
+    with ``untyped``, it decides by itself when there is no subtype."""
+    column, exact = cfg["type_column"], cfg["case_sensitive"]
+    typed = _one_of(column, cfg["multi"], exact) | (_one_of(column, cfg["single"], exact) & rooms)
+    if not cfg.get("homes"):
+        return typed
+    income, roomed = cfg["homes"]
+    home = _one_of("property_type", income) | (_one_of("property_type", roomed) & rooms)
+    if cfg["untyped"]:
+        return F.when(F.col(column).isNull(), home).otherwise(_one_of("property_type", income + roomed) & typed)
+    return home & _one_of(column, cfg["multi"] + cfg["single"], exact)
 
 
 def provider_rule(cfg: dict) -> F.Column:
     rooms = (F.col("total_bedrooms") > 0) | (F.col("total_bathrooms") > 0)
-    rule = (_type_test(cfg, cfg["multi"]) | (_type_test(cfg, cfg["single"]) & rooms)) & F.col("listing_status").isin(*cfg["active"])
+    rule = _type_test(cfg, F.coalesce(rooms, F.lit(False))) & F.col("listing_status").isin(*cfg["active"])
     if cfg["exclude_origins"]:
         rule = rule & ~F.lower(F.col("originatingsystemname")).isin(*cfg["exclude_origins"])
     if cfg["exclude_agent_pattern"]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +10,11 @@ from pyspark.sql import functions as F
 def write_run(df: DataFrame, path: str, run_id: str, run_col: str = "run_id") -> None:
     """Write one run's rows under ``path`` partitioned by run id.
 
-    Dynamic partition overwrite replaces only this run's partition, so a
-    rerun of the same run id is idempotent and other runs are untouched.
+    A rerun of the same run id replaces that run's partition, also when it has
+    no rows any more; other runs are untouched. A run without rows still
+    leaves a file with the columns, so the table can always be read.
     """
-    if run_col not in df.columns:
-        df = df.withColumn(run_col, F.lit(run_id))
-    (df.filter(F.col(run_col) == run_id)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(run_col).parquet(path))
+    df.drop(run_col).write.mode("overwrite").parquet(f"{path}/{run_col}={run_id}")
 
 
 def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int = 100,
@@ -43,27 +41,32 @@ def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int =
     pages.write.mode("errorifexists").partitionBy(*by).text(path)
 
 
+def _existing(spark, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder yet. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_version(df: DataFrame, path: str, version_col: str = "version") -> int:
     """Append ``df`` as the next version of a versioned table and return the version number.
 
     Earlier versions are kept; readers take the greatest version. Nothing
     already under ``path`` is removed.
     """
-    spark = df.sparkSession
-    try:
-        current = spark.read.parquet(path).agg(F.max(version_col)).first()[0] or 0
-    except Exception:
-        current = 0
-    version = current + 1
+    known = _existing(df.sparkSession, path)
+    version = 1 + ((known.agg(F.max(version_col)).first()[0] or 0) if known else 0)
     df.withColumn(version_col, F.lit(version)).write.mode("append").partitionBy(version_col).parquet(path)
     return version
 
 
 def read_latest(spark, path: str, version_col: str = "version"):
     """The rows of the greatest version of a versioned table, or None when it has none yet."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    df = _existing(spark, path)
+    if df is None:
         return None
     latest = df.agg(F.max(version_col)).first()[0]
     return df.filter(F.col(version_col) == latest).drop(version_col)

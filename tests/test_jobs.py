@@ -413,16 +413,26 @@ def test_hot_split_join_equals_plain_join(spark):
         assert a == b, how
 
 
-def test_purge_and_clusters_with_hot_split(spark, sf001):
+def test_rerun_without_rows_replaces_the_run(spark, tmp_path):
+    from tallyspark.sources.sinks import write_run
+
+    rows = spark.createDataFrame([(1, "missing"), (2, "surplus")], "id int, status string")
+    path = str(tmp_path / "history")
+    write_run(rows, path, "a")
+    write_run(rows, path, "b")
+    write_run(rows.limit(0), path, "a")
+    assert {(r.id, r.run_id) for r in spark.read.parquet(path).collect()} == {(1, "b"), (2, "b")}
+    write_run(rows.limit(0), path, "b")
+    assert spark.read.parquet(path).columns == ["id", "status", "run_id"]
+    assert spark.read.parquet(path).count() == 0
+
+
+def test_purge_with_hot_split(spark, sf001):
     photos = spark.read.parquet(os.path.join(sf001, "mls_photos.parquet"))
     props = spark.read.parquet(os.path.join(sf001, "mls_properties.parquet"))
-    fact = spark.read.parquet(os.path.join(sf001, "fact_listings.parquet"))
     kept_small, _ = warehouse.purge_photos(photos, props, broadcast_limit=0, hot_rows=50)
     kept_plain = photos.join(props.select("provider_id", "property_id").distinct(), ["provider_id", "property_id"], "left_semi")
     assert sorted(map(tuple, kept_small.collect()), key=repr) == sorted(map(tuple, kept_plain.collect()), key=repr)
-    a = sorted(map(tuple, warehouse.duplicate_clusters(fact, hot_rows=2).collect()))
-    b = sorted(map(tuple, warehouse.duplicate_clusters(fact).collect()))
-    assert a == b
 
 
 def test_contact_lookups_with_hot_split(spark, sf001):

@@ -44,10 +44,10 @@ def test_provider_rules(spark):
 
 
 def test_alias_resolution(spark):
-    df = spark.createDataFrame([("AXMLS",), (" ax mls ",), ("wn_ehboard",), ("9",), ("nobody",)], "a string")
+    df = spark.createDataFrame([("AXMLS",), (" ax mls ",), ("ehboard",), ("9",), ("nobody",)], "a string")
     got = {r.a: (r.alias_provider_id, r.market, r.serving_code) for r in vocabulary.resolve_providers(df, "a", spark).collect()}
     assert got["AXMLS"] == (1, "ca_axmls", "AXMLS") and got[" ax mls "] == (1, "ca_axmls", "AXMLS")
-    assert got["wn_ehboard"] == got["9"] == (9, "ca_ehboard", "EHBOARD") and got["nobody"] == (None, None, None)
+    assert got["ehboard"] == got["9"] == (9, "ca_ehboard", "EHBOARD") and got["nobody"] == (None, None, None)
 
 
 def test_validation_gates(spark):
@@ -77,3 +77,25 @@ def test_rule_versions_differ_only_where_configured(spark):
     v1 = {r.property_id for r in vocabulary.apply_provider_rules(df, "v1").collect()}
     v2 = {r.property_id for r in vocabulary.apply_provider_rules(df, "v2").collect()}
     assert v1 == {"active", "shared_origin"} and v2 == {"active", "coming_soon"}
+
+
+def test_two_providers_need_a_residential_type_besides_the_subtype(spark):
+    from tallyspark.plans.vocabulary import PROVIDER_RULES, provider_rule
+
+    cases = {  # (type, subtype, bedrooms): passes for provider 2, for provider 9
+        ("Residential", "Condominium", 2): (True, True),
+        ("Residential", "Condominium", None): (False, False),
+        ("Residential Lease", "Condominium", 2): (False, False),
+        ("Residential Income", "Duplex", 0): (True, True),
+        ("Commercial", "Duplex", 2): (False, False),
+        ("Residential", None, 2): (True, False),
+        ("Residential", None, 0): (False, False),
+        ("Residential Income", None, 0): (True, False),
+        (None, "Condominium", 2): (False, False),
+    }
+    rows = spark.createDataFrame([(*k, 0.0, "Active", "own", "17") for k in cases],
+                                 "property_type string, property_sub_type string, total_bedrooms int, total_bathrooms double,"
+                                 " listing_status string, originatingsystemname string, listing_agent_id string")
+    tests = [provider_rule(PROVIDER_RULES["v2"][p]).alias(f"p{p}") for p in (2, 9)]
+    got = {(r[0], r[1], r[2]): (r.p2, r.p9) for r in rows.select("*", *tests).collect()}
+    assert got == cases
