@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .license_texts import LICENSE_TEXTS
+from .quality_rules import let
 
 PERCENT = 80
 
@@ -29,10 +30,9 @@ def passages(text: Column) -> Column:
 def word_pairs(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     """The distinct pairs of neighbouring words (``pairs``) and their number; letter case and punctuation don't count."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
-    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
-    return (rows.select(*keep, words.alias("words")).filter(F.size("words") > 1)
-            .select(*keep, F.array_distinct(F.slice(pairs, 1, F.size("words") - 1)).alias("pairs"))
-            .withColumn("n_pairs", F.size("pairs")))
+    pairs = let(words, lambda w: F.array_distinct(F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda word, i: F.xxhash64(word, F.get(w, i + 1)))))
+    return rows.select(*keep, pairs.alias("pairs")).withColumn("n_pairs", F.size("pairs")).filter("n_pairs > 0")
 
 
 def templates(spark: SparkSession, texts: Sequence[tuple[str, str]], percent: int) -> DataFrame:
