@@ -28,11 +28,14 @@ def passages(text: Column) -> Column:
 
 
 def word_pairs(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-    """The distinct pairs of neighbouring words (``pairs``) and their number; letter case and punctuation don't count."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    """The distinct pairs of neighbouring words (``pairs``) and their number; letter case and punctuation don't count.
+
+    The number is never null and rows without pairs stay: a filter on it would find the pairs of each row again.
+    """
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
     pairs = let(words, lambda w: F.array_distinct(F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda word, i: F.xxhash64(word, F.get(w, i + 1)))))
-    return rows.select(*keep, pairs.alias("pairs")).withColumn("n_pairs", F.size("pairs")).filter("n_pairs > 0")
+    return rows.select(*keep, pairs.alias("pairs")).withColumn("n_pairs", F.coalesce(F.size("pairs"), F.lit(0)))
 
 
 def templates(spark: SparkSession, texts: Sequence[tuple[str, str]], percent: int) -> DataFrame:
@@ -42,7 +45,8 @@ def templates(spark: SparkSession, texts: Sequence[tuple[str, str]], percent: in
     both sides. The rows are as many as the given texts have words, times a constant.
     """
     given = spark.createDataFrame(list(texts), "license string, text string")
-    sized = word_pairs(given, "text", ["license"]).withColumnsRenamed({"pairs": "wanted", "n_pairs": "n_wanted"})
+    sized = (word_pairs(given, "text", ["license"]).filter("n_pairs > 0")
+             .withColumnsRenamed({"pairs": "wanted", "n_pairs": "n_wanted"}))
     low = F.ceil(F.col("n_wanted") * percent / (200 - percent))
     high = F.floor(F.col("n_wanted") * (200 - percent) / percent)
     return sized.withColumn("n_pairs", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
