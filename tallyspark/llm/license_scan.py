@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +16,10 @@ from .quality_rules import let
 
 PERCENT = 80
 
+#: Words too frequent in English or German to tell licence wording from other text.
+COMMON_WORDS = frozenset("a all an and any are as at be by for from in is it may mit not of on or that the this to "
+                         "under use whom with you".split())
+
 
 def passages(text: Column) -> Column:
     """Each line, each paragraph of several lines, and the whole text if it has several paragraphs, with its place."""
@@ -38,6 +45,22 @@ def word_pairs(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     return rows.select(*keep, pairs.alias("pairs")).withColumn("n_pairs", F.coalesce(F.size("pairs"), F.lit(0)))
 
 
+def telling_words(texts: Sequence[tuple[str, str]], percent: int) -> set[str]:
+    """Words of which every passage that reaches the similarity holds at least one.
+
+    Such a passage shares at least ``percent / (200 - percent)`` of a template's pairs. So words are chosen until
+    fewer pairs than that are free of them. Frequent words are chosen only where the others don't suffice.
+    """
+    chosen: set[str] = set()
+    words = [re.findall(r"[^\W_]+", text.lower()) for _, text in texts]
+    for pairs in sorted((set(zip(w, w[1:])) for w in words if len(w) > 1), key=len):
+        least = math.ceil(len(pairs) * percent / (200 - percent))
+        while len(free := [pair for pair in pairs if chosen.isdisjoint(pair)]) >= least:
+            count = Counter(word for pair in free for word in set(pair))
+            chosen.add(max(count, key=lambda word: (word not in COMMON_WORDS, count[word], len(word), word)))
+    return chosen
+
+
 def templates(spark: SparkSession, texts: Sequence[tuple[str, str]], percent: int) -> DataFrame:
     """A row for each template and each passage size that could reach the similarity.
 
@@ -59,11 +82,14 @@ def scan_licenses(documents: DataFrame, texts: Sequence[tuple[str, str]] = LICEN
     ``unit`` is line, paragraph or text and ``place`` its number in the document from 0. Equally good templates
     give the first licence by name. Takes ``doc_id`` and ``text``; other columns are ignored. Nulls, empty texts and
     passages of one word match nothing; an empty table gives no rows. Passages meet only templates of a fitting
-    size, by an equi-join on the number of pairs.
+    size, by an equi-join on the number of pairs. Documents and passages without any telling word are left out
+    before their pairs are made, which loses no match.
     """
+    telling = r"(?<![\p{L}\p{N}])(?:" + "|".join(sorted(telling_words(texts, percent))) + r")(?![\p{L}\p{N}])"
     known = F.broadcast(templates(documents.sparkSession, texts, percent))
-    parts = (documents.select("doc_id", F.explode(passages(F.col("text"))).alias("p"))
-             .select("doc_id", "p.unit", "p.place", "p.passage"))
+    parts = (documents.filter(F.lower("text").rlike(telling))
+             .select("doc_id", F.explode(passages(F.col("text"))).alias("p"))
+             .select("doc_id", "p.unit", "p.place", "p.passage").filter(F.lower("passage").rlike(telling)))
     own = ["doc_id", "unit", "place"]
     both = F.size(F.array_intersect("pairs", "wanted"))
     scored = (word_pairs(parts, "passage", own).join(known, "n_pairs")

@@ -2,7 +2,7 @@
 
 import re
 
-from tallyspark.llm.license_scan import scan_licenses
+from tallyspark.llm.license_scan import scan_licenses, telling_words
 from tallyspark.llm.license_texts import LICENSE_TEXTS
 
 
@@ -46,3 +46,11 @@ def test_matches_equal_a_comparison_with_every_template(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_no_template_can_be_matched_without_a_telling_word():
+    telling = telling_words(LICENSE_TEXTS, 80)
+    for _, text in LICENSE_TEXTS:
+        wanted = pairs(text)
+        free = {p for p in wanted if telling.isdisjoint(p)}
+        assert 2 * len(free) / (len(free) + len(wanted)) < 0.8
