@@ -18,8 +18,7 @@ def funnel(properties: DataFrame, fact: DataFrame, serving: DataFrame) -> DataFr
         F.bool_or(present("additional_remarks")).alias("remarks"))
     mirror = (fact.groupBy("provider_id", F.col("mlsid").alias("property_id"))
               .agg(F.bool_or(present("publicremarks")).alias("kept")))
-    served = newest_documents(serving).select(F.col("listing_id").alias("property_id"),
-                                              present("description").alias("described"))
+    served = newest_documents(serving, present("description").alias("described")).withColumnRenamed("listing_id", "property_id")
     j = per_listing.join(mirror, ["provider_id", "property_id"], "left").join(served, "property_id", "left")
     r = F.col("remarks")
     return j.groupBy("provider_id").agg(

@@ -15,8 +15,10 @@ from ..functions import rules
 from ..functions.providers import portal_source_group
 from ..functions.text import is_true, leading_letters_removed
 from ..operators.keys import broadcast_if_small, keep_one
+from ..session import shared_dir
+from ..sources.sinks import stored_run, write_run
 from ..sources.tables import Tables
-from .warehouse import FACT_NEWEST, reason_of
+from .warehouse import FACT_NEWEST, REASON_COLUMNS, reason_of
 
 HOME = ["region_type", "region_name", "mls_number"]
 EXCLUDED_TYPES = ("land", "vacant land", "farm", "other")
@@ -62,7 +64,7 @@ def served_homes(homes: DataFrame, serving: DataFrame) -> DataFrame:
 
 def trace_homes(homes: DataFrame, serving: DataFrame, fact: DataFrame, cities: DataFrame) -> DataFrame:
     s = served_homes(homes, serving)
-    facts = keep_one(match_ids(fact, "mlsid").drop("mlsid"), ["match_id"], FACT_NEWEST) \
+    facts = keep_one(match_ids(fact.select("mlsid", *REASON_COLUMNS), "mlsid").drop("mlsid"), ["match_id"], FACT_NEWEST) \
         .withColumnRenamed("match_id", "mls_number").withColumn("_has_fact", F.lit(True))
     j = reason_of(s.join(facts, "mls_number", "left"), cities)
     status = F.when(F.col("served"), "served").when(F.col("_has_fact"), "in_warehouse").otherwise("not_ingested")
@@ -70,10 +72,19 @@ def trace_homes(homes: DataFrame, serving: DataFrame, fact: DataFrame, cities: D
                     F.when(status == "in_warehouse", F.col("reason")).alias("reason"))
 
 
-def portal_serving_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Each screened portal home: served, held in the warehouse with a reason, or never ingested."""
+def portal_serving_reconcile(spark: SparkSession, root: str, out: str | None = None,
+                             run_id: str = "run-2026-07-01") -> DataFrame:
+    """Each screened portal home: served, held in the warehouse with a reason, or never ingested.
+
+    The homes, their number per region and status, and each region's verdict are kept under the run id.
+    """
     t = Tables(spark, root)
-    return trace_homes(screen_export(t.portal_export), t.serving_listings, t.fact_listings, t.city_lookup)
+    out = out or shared_dir(spark, "portal_reconcile")
+    traced = stored_run(trace_homes(screen_export(t.portal_export), t.serving_listings, t.fact_listings, t.city_lookup),
+                        f"{out}/homes", run_id)
+    write_run(reconcile_summary(traced), f"{out}/summary", run_id)
+    write_run(region_gate(traced), f"{out}/verdicts", run_id)
+    return traced
 
 
 def reconcile_summary(traced: DataFrame) -> DataFrame:
@@ -81,6 +92,14 @@ def reconcile_summary(traced: DataFrame) -> DataFrame:
     return traced.groupBy("region_type", "region_name", "status").agg(F.count(F.lit(1)).alias("homes"))
 
 
+def region_gate(traced: DataFrame) -> DataFrame:
+    """Each region's verdict: a single home that is not served fails it."""
+    missing = F.count_if(F.col("status") != "served")
+    return traced.groupBy("region_type", "region_name").agg(
+        F.count(F.lit(1)).alias("homes"), missing.alias("missing"),
+        F.when(missing > 0, "fail").otherwise("pass").alias("verdict"))
+
+
 def coverage_by_source(homes: DataFrame, serving: DataFrame) -> DataFrame:
     s = served_homes(homes, serving).withColumn("source", portal_source_group("source"))
     g = s.groupBy("region_type", "region_name", "source").agg(

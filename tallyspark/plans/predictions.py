@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.text import is_true
 from ..operators.keys import keep_one
+from ..session import shared_dir
+from ..sources.sinks import stored_run, write_run
 from ..sources.tables import Tables
 
 COVERAGE_SINCE = 1780272000  # 2026-06-01 00:00:00 UTC in epoch seconds: 30 days before the as-of time
@@ -57,10 +59,14 @@ def band_summary(band: DataFrame) -> DataFrame:
         ((F.col("rows") > 0) & (F.col("faults") == 0)).alias("passes"))
 
 
-def prediction_ratio_band(spark: SparkSession, root: str) -> DataFrame:
-    """Predictions outside 15% of the asking price."""
+def prediction_ratio_band(spark: SparkSession, root: str, out: str | None = None,
+                          run_id: str = "run-2026-07-01") -> DataFrame:
+    """Predictions against the asking price, with those outside 15% of it flagged; also keeps the run's fault rate."""
     t = Tables(spark, root)
-    return ratio_band(t.price_predictions, t.serving_listings)
+    out = out or shared_dir(spark, "prediction_band")
+    band = stored_run(ratio_band(t.price_predictions, t.serving_listings), f"{out}/listings", run_id)
+    write_run(band_summary(band), f"{out}/summary", run_id)
+    return band
 
 
 def curve_faults(predictions: DataFrame) -> DataFrame:

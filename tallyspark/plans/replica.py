@@ -16,6 +16,8 @@ from ..functions.providers import system_name_of
 from ..functions.text import present
 from ..functions.timelabels import with_time_label
 from ..operators.keys import keep_one, newest_n
+from ..session import shared_dir
+from ..sources.sinks import stored_run, write_run
 from ..sources.tables import Tables
 
 LISTING = ["provider_id", "property_id"]
@@ -224,9 +226,16 @@ def violation_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("provider_id", "rule").agg(F.count(F.lit(1)).alias("listings"))
 
 
-def listing_rule_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Data-quality rules each replica listing breaks: wrong origin, missing price, low price."""
-    return violations(Tables(spark, root).mls_properties)
+def listing_rule_violations(spark: SparkSession, root: str, out: str | None = None,
+                            run_id: str = "run-2026-07-01") -> DataFrame:
+    """Data-quality rules each replica listing breaks: wrong origin, missing price, low price.
+
+    The violations and their number per provider and rule are kept under the run id.
+    """
+    out = out or shared_dir(spark, "rule_violations")
+    found = stored_run(violations(Tables(spark, root).mls_properties), f"{out}/listings", run_id)
+    write_run(violation_counts(found), f"{out}/counts", run_id)
+    return found
 
 
 def price_quantiles(properties: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -7,7 +7,7 @@ smallest ``_id``), chosen once with a partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -20,13 +20,17 @@ from ..operators.keys import keep_one
 from ..operators.reconcile import reconcile_fields, reconcile_keys
 from ..sources.tables import Tables
 
-NEWEST_FIRST = [("updatedAt", "desc"), ("_id", "asc")]
+NEWEST_FIRST = [("_updated", "desc"), ("_document", "asc")]
 
 
-def newest_documents(serving: DataFrame) -> DataFrame:
-    """The newest document per listing id (``currentListing.vendorMlsId``), null ids left out."""
-    docs = serving.withColumn("listing_id", F.col("currentListing.vendorMlsId")).filter(F.col("listing_id").isNotNull())
-    return keep_one(docs, ["listing_id"], NEWEST_FIRST)
+def newest_documents(serving: DataFrame, *columns: Column) -> DataFrame:
+    """``listing_id`` (``currentListing.vendorMlsId``) and the given columns of its newest document, null ids left out.
+
+    Only what the columns name is read and shuffled, not whole documents.
+    """
+    docs = serving.select(F.col("currentListing.vendorMlsId").alias("listing_id"), F.col("updatedAt").alias("_updated"),
+                          F.col("_id").alias("_document"), *columns).filter(F.col("listing_id").isNotNull())
+    return keep_one(docs, ["listing_id"], NEWEST_FIRST).drop("_updated", "_document")
 
 
 def listing_agent(experts: str = "expertsInfo"):
@@ -48,10 +52,9 @@ def masked_keys(tracking: DataFrame) -> DataFrame:
 
 
 def flatten_serving(serving: DataFrame) -> DataFrame:
-    newest = newest_documents(serving)
     agent = listing_agent()
-    return newest.select(
-        "listing_id",
+    return newest_documents(
+        serving,
         F.col("_id").alias("doc_id"),
         F.col("currentListing.listingStatus").alias("status"),
         F.col("location.zipCode").alias("zip_code"),
@@ -177,16 +180,14 @@ def findings_history_write(spark: SparkSession, root: str, history: str | None =
     back from the written rollup table.
     """
     from ..session import shared_dir
-    from ..sources.sinks import write_run
+    from ..sources.sinks import stored_run
 
     t = Tables(spark, root)
     findings = key_findings_with_provider(t.fact_listings, t.serving_listings, t.stage_tracking)
     history = history or shared_dir(spark, "findings_history")
-    rollup = findings_rollup(findings, run_id)
-    write_run(findings.select(F.lit(run_id).alias("run_id"), "*"), f"{history}/findings", run_id)
-    write_run(rollup, f"{history}/rollup", run_id)
-    return (spark.read.parquet(f"{history}/rollup").filter(F.col("run_id") == run_id)
-            .select("run_id", F.col("provider_id").cast("int"), "status", F.col("level").cast("int"), "keys"))
+    findings = stored_run(findings, f"{history}/findings", run_id)
+    return (stored_run(findings_rollup(findings, run_id), f"{history}/rollup", run_id)
+            .select(F.lit(run_id).alias("run_id"), "provider_id", "status", "level", "keys"))
 
 
 # --- fields -------------------------------------------------------------------------
@@ -207,8 +208,8 @@ def field_differences(fact: DataFrame, serving: DataFrame) -> DataFrame:
     src = pub.join(single, "listing_id", "left_semi").select(
         "listing_id", *[F.col(exp) for _, exp, _ in CONTACT_FIELDS])
     agent = listing_agent()
-    tgt = newest_documents(serving).select(
-        "listing_id",
+    tgt = newest_documents(
+        serving,
         F.col("currentListing.listingStatus").alias("doc_listingStatus"),
         *[agent[f].alias(f"doc_{f}") for f in ("agentName", "agentEmail", "agentPhone", "agentBRE", "officeName")])
     return reconcile_fields(src.join(tgt, "listing_id"), ["listing_id"], CONTACT_FIELDS)
@@ -236,7 +237,7 @@ def provider_photo_counts(photos: DataFrame) -> DataFrame:
 
 def photo_count_comparison(photos: DataFrame, serving: DataFrame) -> DataFrame:
     s = provider_photo_counts(photos)
-    t = newest_documents(serving).select("listing_id", asset_count().alias("t"))
+    t = newest_documents(serving, asset_count().alias("t"))
     j = s.join(t, "listing_id", "full_outer")
     sc, tc = F.coalesce("s", F.lit(0)), F.col("t")
     return j.select(
@@ -256,7 +257,7 @@ def serving_photo_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _photo_gaps(photos: DataFrame, serving: DataFrame) -> DataFrame:
     s = provider_photo_counts(photos)
-    t = newest_documents(serving).select("listing_id", asset_count().alias("t"), F.lit(True).alias("has_document"))
+    t = newest_documents(serving, asset_count().alias("t"), F.lit(True).alias("has_document"))
     j = s.join(t, "listing_id", "left").unionByName(
         t.filter("t > 0").join(s, "listing_id", "left_anti").withColumn("s", F.lit(None).cast("bigint")))
     sc, tc = F.col("s"), F.coalesce("t", F.lit(0))
@@ -305,7 +306,7 @@ def open_house_comparison(open_houses: DataFrame, serving: DataFrame, tracking:
            .select(F.col("mlnumber").alias("listing_id"), parse_listing_date("fromdate").alias("date"), "label")
            .select("listing_id", "date", F.lower("label").alias("l"), F.lit(1).alias("s"), F.lit(0).alias("t"),
                    F.col("label").isNull().alias("fault")))
-    tgt = (newest_documents(serving).select("listing_id", F.explode("openHouse").alias("e"))
+    tgt = (newest_documents(serving, F.col("openHouse")).select("listing_id", F.explode("openHouse").alias("e"))
            .select("listing_id", date_at_offset(millis_to_ntz(F.col("e.timestamp"))).alias("date"),
                    F.lower(F.col("e.time")).alias("l"), F.lit(0).alias("s"), F.lit(1).alias("t"), F.lit(False).alias("fault")))
     per_event = (src.unionByName(tgt).join(mask, "listing_id", "left_anti")

@@ -36,12 +36,13 @@ def expected_from_raw(landings: DataFrame) -> DataFrame:
 
 def compare_stages(landings: DataFrame, fact: DataFrame, serving: DataFrame, predictions: DataFrame) -> DataFrame:
     exp = expected_from_raw(landings)
-    wh = keep_one(fact, ["provider_id", "mlsid"], FACT_NEWEST).select(
+    wh = keep_one(fact.select("provider_id", "mlsid", "status", "listingprice", "zipcode", "city", "listingaddress",
+                              *[name for name, _ in FACT_NEWEST]), ["provider_id", "mlsid"], FACT_NEWEST).select(
         "provider_id", F.col("mlsid").alias("listing_id"), F.col("status").alias("w_status"),
         F.col("listingprice").cast("string").alias("w_price"), F.substring(F.trim("zipcode"), 1, 5).alias("w_zip"),
         F.col("city").alias("w_city"), F.col("listingaddress").alias("w_address"))
-    docs = newest_documents(serving).select(
-        "listing_id", F.col("currentListing.price").cast("string").alias("s_price"),
+    docs = newest_documents(
+        serving, F.col("currentListing.price").cast("string").alias("s_price"),
         F.substring(F.trim("location.zipCode"), 1, 5).alias("s_zip"), F.col("location.address1").alias("s_address"),
         F.col("currentListing.listingExternalId").alias("external_id"))
     keys = ["provider_id", "listing_id"]

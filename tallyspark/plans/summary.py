@@ -29,12 +29,15 @@ def _row(df: DataFrame, check: str, provider="provider_id", ratio="ratio", verdi
 
 
 def window_gate(findings: DataFrame) -> DataFrame:
-    """The daily window check per provider and overall: missing share of the screened feed keys."""
+    """The daily window check per provider and overall: missing share of the screened feed keys.
+
+    Surplus doesn't count: the warehouse also holds listings that changed just outside the window.
+    """
     g = findings.rollup("provider_id").agg(
         F.count_if(F.col("status") != "surplus").alias("source"), F.count_if(F.col("status") == "missing").alias("missing"),
-        F.count_if(F.col("status") == "surplus").alias("surplus"), F.grouping_id("provider_id").alias("_level"))
+        F.grouping_id("provider_id").alias("_level"))
     g = g.filter((F.col("_level") == 1) | F.col("provider_id").isNotNull())
-    ratio, verdict = ratio_verdict(F.col("source"), F.col("missing"), [F.col("missing"), F.col("surplus")])
+    ratio, verdict = ratio_verdict(F.col("source"), F.col("missing"), [F.col("missing")])
     return g.select("provider_id", ratio.alias("ratio"), verdict.alias("verdict"))
 
 

@@ -13,6 +13,8 @@ from ..operators.keys import hot_split_join, keep_one, newest_n
 from ..sources.tables import Tables
 
 FACT_NEWEST = [("modificationtimestamp", "desc"), ("listingkeynumeric", "asc")]
+REASON_COLUMNS = ("modificationtimestamp", "listingkeynumeric", "is_duplicated", "is_filter", "real_city", "zipcode",
+                  "housetype", "listingprice", "house_status", "publish_status")
 
 
 def publishable(fact: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ def reason_of(fact_row: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def newest_fact(fact: DataFrame) -> DataFrame:
-    return keep_one(fact, ["provider_id", "mlsid"], FACT_NEWEST).withColumn("_has_fact", F.lit(True))
+    """The newest row per listing, with the columns that ``reason_of`` needs."""
+    return keep_one(fact.select("provider_id", "mlsid", *REASON_COLUMNS), ["provider_id", "mlsid"], FACT_NEWEST).withColumn("_has_fact", F.lit(True))
 
 
 def explain_missing(properties: DataFrame, fact: DataFrame, cities: DataFrame) -> DataFrame:

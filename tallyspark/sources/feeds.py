@@ -103,6 +103,13 @@ def xml_page_parts(pages: DataFrame) -> DataFrame:
     ).withColumn("error_page", F.col("reply_code") != "0")
 
 
+def error_pages(landings: DataFrame) -> DataFrame:
+    """JSON and XML pages that are error messages or cannot be parsed."""
+    pages = xml_page_parts(unique_pages(landings.filter(F.col("feed_class") == "xml")))
+    failed = pages.filter("error_page").select(*PAGE_KEY, "entity", "file_path", "landed_at", "body")
+    return json_error_pages(landings).unionByName(failed)
+
+
 def _whole(c: Column) -> Column:
     return F.trim(c).try_cast("bigint")
 
@@ -186,7 +193,8 @@ def fold_case(m: Column, values: bool = True) -> tuple[Column, Column]:
     Entries are sorted by (folded key, original key) and walked once with
     ``aggregate``; the first entry of each folded key is kept, so when two
     keys fold together the one that sorts first in its original spelling
-    wins. Folding a folded map changes nothing.
+    wins. A value that is a JSON array or object keeps its case. Folding a
+    folded map changes nothing.
     """
     tagged = F.array_sort(F.transform(F.map_entries(m), lambda e: F.struct(
         F.lower(e["key"]).alias("lk"), e["key"].alias("key"), e["value"].alias("value"))))
@@ -194,7 +202,8 @@ def fold_case(m: Column, values: bool = True) -> tuple[Column, Column]:
                     F.lit(None).cast("string").alias("last"))
 
     def step(acc, e):
-        v = F.lower(e["value"]) if values else e["value"]
+        nested = e["value"].rlike(r"^\s*[\[{]") & F.try_parse_json(e["value"]).isNotNull()
+        v = F.when(nested, e["value"]).otherwise(F.lower(e["value"])) if values else e["value"]
         kept = F.struct(F.array_append(acc["kv"], F.struct(e["lk"].alias("key"), v.alias("value"))).alias("kv"),
                         e["lk"].alias("last"))
         return F.when(acc["last"].isNull() | (acc["last"] != e["lk"]), kept).otherwise(acc)

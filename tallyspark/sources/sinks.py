@@ -17,6 +17,13 @@ def write_run(df: DataFrame, path: str, run_id: str, run_col: str = "run_id") ->
     df.drop(run_col).write.mode("overwrite").parquet(f"{path}/{run_col}={run_id}")
 
 
+def stored_run(df: DataFrame, path: str, run_id: str, run_col: str = "run_id") -> DataFrame:
+    """Write one run's rows as ``write_run`` does and read them back, so that later steps don't compute them again."""
+    write_run(df, path, run_id, run_col)
+    rows = df.drop(run_col)
+    return df.sparkSession.read.schema(rows.schema).parquet(f"{path}/{run_col}={run_id}")
+
+
 def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int = 100,
                       pages_per_bucket: int = 100) -> None:
     """Write rows as ``{"value": [...]}`` JSON pages of at most ``page_size`` records per group, to a new folder.
@@ -41,7 +48,7 @@ def write_value_pages(df: DataFrame, path: str, by: list[str], page_size: int =
     pages.write.mode("errorifexists").partitionBy(*by).text(path)
 
 
-def _existing(spark, path: str) -> DataFrame | None:
+def existing_table(spark, path: str) -> DataFrame | None:
     """The table at ``path``, or None if there is no such folder yet. Any other error is raised."""
     try:
         return spark.read.parquet(path)
@@ -57,7 +64,7 @@ def write_version(df: DataFrame, path: str, version_col: str = "version") -> int
     Earlier versions are kept; readers take the greatest version. Nothing
     already under ``path`` is removed.
     """
-    known = _existing(df.sparkSession, path)
+    known = existing_table(df.sparkSession, path)
     version = 1 + ((known.agg(F.max(version_col)).first()[0] or 0) if known else 0)
     df.withColumn(version_col, F.lit(version)).write.mode("append").partitionBy(version_col).parquet(path)
     return version
@@ -65,7 +72,7 @@ def write_version(df: DataFrame, path: str, version_col: str = "version") -> int
 
 def read_latest(spark, path: str, version_col: str = "version"):
     """The rows of the greatest version of a versioned table, or None when it has none yet."""
-    df = _existing(spark, path)
+    df = existing_table(spark, path)
     if df is None:
         return None
     latest = df.agg(F.max(version_col)).first()[0]

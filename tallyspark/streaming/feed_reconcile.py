@@ -6,10 +6,10 @@ emits a change with no warehouse row once the watermark passes its grace -
 Spark evicts join state behind the watermark, so state stays bounded by the
 watermark delay rather than growing with the history.
 
-A stream only finalizes changes whose grace has passed; at the end of a
-finite input the changes still inside the watermark horizon are settled by
-the same rule in batch (the backstop), so the final answer over a whole
-input equals the batch answer.
+The stream gives early alerts: it leaves out rows that arrive behind the
+watermark and changes whose grace has not passed. The final answer is settled
+by the same rule in batch against everything landed, so late changes and late
+warehouse rows count.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import instant_as_ntz, ntz_as_instant
 from ..session import shared_dir
+from ..sources.tables import Tables
 from .common import run_available, table_stream
 
 GRACE_HOURS = 6
@@ -36,13 +37,15 @@ def unseen_changes(properties: DataFrame, fact: DataFrame, grace_hours: int = GR
 
 
 def start_unseen_stream(spark: SparkSession, root: str, out: str, checkpoint: str, grace_hours: int = GRACE_HOURS,
-                        change_delay: str = "1 day", fact_delay: str = "1 day", available_now: bool = True):
-    changes = (table_stream(spark, root, "mls_properties")
+                        change_delay: str = "1 day", fact_delay: str = "1 day", available_now: bool = True,
+                        max_files: int = 256):
+    """Start the alert stream; a micro-batch takes at most ``max_files`` new files of each table."""
+    changes = (table_stream(spark, root, "mls_properties", max_files)
                .filter(F.col("mls_update_date").isNotNull())
                .select("provider_id", "property_id", ntz_as_instant("mls_update_date").alias("change_time"))
                .withWatermark("change_time", change_delay)
                .dropDuplicates(["provider_id", "property_id", "change_time"]))
-    facts = (table_stream(spark, root, "fact_listings")
+    facts = (table_stream(spark, root, "fact_listings", max_files)
              .select(F.col("provider_id").alias("f_provider"), F.col("mlsid").alias("f_id"),
                      ntz_as_instant("modificationtimestamp").alias("fact_time"))
              .filter(F.col("fact_time").isNotNull())
@@ -59,22 +62,8 @@ def start_unseen_stream(spark: SparkSession, root: str, out: str, checkpoint: st
 
 
 def streaming_feed_reconcile(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Run the stream over the whole input, then settle the changes still inside the watermark horizon."""
-    from ..sources.tables import Tables
-
+    """Write early alerts for what has newly landed, then settle the answer against everything landed."""
     work = work or shared_dir(spark, "unseen_changes")
-    q = start_unseen_stream(spark, root, f"{work}/unseen", f"{work}/checkpoint")
-    run_available(q)
-    emitted = spark.read.schema("provider_id int, property_id string, mls_update_date timestamp_ntz").parquet(f"{work}/unseen")
-    progress = q.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
+    run_available(start_unseen_stream(spark, root, f"{work}/unseen", f"{work}/checkpoint"))
     t = Tables(spark, root)
-    changes, facts = t.mls_properties, t.fact_listings
-    if watermark:
-        # Only changes whose grace ends at or after the final watermark are still open; their
-        # warehouse rows are no older than the change itself, so both inputs are cut first.
-        horizon = F.timestamp_add("HOUR", F.lit(-GRACE_HOURS), instant_as_ntz(F.to_timestamp(F.lit(watermark))))
-        changes = changes.filter(F.col("mls_update_date") >= horizon)
-        facts = facts.filter(F.col("modificationtimestamp") >= horizon)
-    tail = unseen_changes(changes, facts)
-    return emitted.select(*CHANGE).unionByName(tail.select(*CHANGE)).distinct()
+    return unseen_changes(t.mls_properties, t.fact_listings)

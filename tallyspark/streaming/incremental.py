@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import ntz
 from ..operators.keys import keep_one
 from ..plans.vocabulary import OFF_MARKET_STATUS_NAMES
 from ..session import shared_dir
+from ..sources.sinks import existing_table
 from ..sources.tables import Tables
 
 FLOWS = ("updated", "missed", "on_market", "off_market")
@@ -36,9 +36,8 @@ def initial_marks(properties: DataFrame, first_mark: str) -> DataFrame:
 
 def read_marks(spark: SparkSession, marks_path: str) -> DataFrame | None:
     """The last committed marks, or None before the first commit."""
-    try:
-        m = spark.read.parquet(marks_path)
-    except AnalysisException:
+    m = existing_table(spark, marks_path)
+    if m is None:
         return None
     latest = m.groupBy("provider_id", "flow").agg(F.max("version").alias("version"))
     return m.join(latest, ["provider_id", "flow", "version"]).select("provider_id", "flow", "mark")
@@ -73,17 +72,21 @@ def extract(properties: DataFrame, marks: DataFrame, as_of: str) -> DataFrame:
 
 def run_extract(spark: SparkSession, properties: DataFrame, marks_path: str, out: str, as_of: str,
                 first_mark: str, version: int | None = None) -> DataFrame:
-    """Extract, write, then commit the next marks; returns the written extract."""
-    marks = read_marks(spark, marks_path)
-    if marks is None:
-        marks, version = initial_marks(properties, first_mark), version or 1
-    elif version is None:
-        version = spark.read.parquet(marks_path).agg(F.max("version")).first()[0] + 1
+    """Extract, write, then commit the next marks; returns the written extract.
+
+    A provider seen for the first time starts at ``first_mark``, whichever run it appears in.
+    """
+    marks, known = initial_marks(properties, first_mark), read_marks(spark, marks_path)
+    if known is None:
+        version = version or 1
+    else:
+        marks = known.unionByName(marks.join(known, ["provider_id", "flow"], "left_anti"))
+        version = version or spark.read.parquet(marks_path).agg(F.max("version")).first()[0] + 1
     result = extract(properties, marks, as_of)
     result.write.mode("overwrite").parquet(f"{out}/version={version}")
     written = spark.read.parquet(f"{out}/version={version}")
     nxt = written.select("provider_id", "flow", F.col("next_mark").alias("mark")).distinct()
-    committed = marks.join(nxt, ["provider_id", "flow"], "left_anti").unionByName(nxt) if marks is not None else nxt
+    committed = marks.join(nxt, ["provider_id", "flow"], "left_anti").unionByName(nxt)
     committed.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(marks_path)
     return written
 
