@@ -1,4 +1,4 @@
-"""Remove passages of several lines that repeat across the corpus, found as content-defined chunks of lines."""
+"""Remove passages of several lines that repeat across the corpus, found by their pairs of neighbouring lines."""
 
 from __future__ import annotations
 
@@ -9,71 +9,64 @@ from ..sources.tables import read_table
 from .quality_rules import let
 from .storage import likely_among, stored
 
-MEAN_LINES = 3
 SPACE = " \t\n\x0b\x0c\r"
 
 
-def line_chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """The text cut into runs of lines; joined by line feeds, they give the text again.
+def line_pairs(text: Column) -> Column:
+    """(start, end, mark) for each line with words and the next such line; ``mark`` is the SHA-256 of both.
 
-    A run ends after a line when the rolling hash over it and the line before falls on one of ``mean_lines`` values.
-    The cut depends on these two lines only, so a repeated passage is cut alike wherever it stands.
+    ``start`` and ``end`` are line numbers from 0. Blank lines between the two belong to the pair.
     """
-    def ends(hashes: Column) -> Column:
-        rolling = lambda i: F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i - 2))
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)),
-                        lambda i: (i == F.size(hashes)) | (F.pmod(rolling(i), F.lit(mean_lines)) == 0))
+    def pairs(lines: Column, full: Column) -> Column:
+        def pair(start: Column, k: Column) -> Column:
+            end = F.get(full, k + 1)
+            both = F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
+            return F.struct(start.alias("start"), end.alias("end"), F.unhex(F.sha2(both, 256)).alias("mark"))
 
-    def runs(lines: Column, cuts: Column) -> Column:
-        start = lambda k: F.coalesce(F.get(cuts, k - 1), F.lit(0))
-        return F.transform(cuts, lambda end, k: F.array_join(F.slice(lines, start(k) + 1, end - start(k)), "\n"))
+        return F.transform(F.slice(full, 1, F.greatest(F.size(full) - 1, F.lit(0))), pair)
 
-    return let(F.split(text, "\n"), lambda lines: let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: (
-        let(ends(hashes), lambda cuts: runs(lines, cuts)))))
+    def with_words(lines: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1),
+                        lambda i: F.btrim(F.get(lines, i), F.lit(SPACE)) != "")
 
+    return let(F.split(text, "\n"), lambda lines: let(with_words(lines), lambda full: pairs(lines, full)))
 
-def _long_chunks(documents: DataFrame, mean_lines: int) -> DataFrame:
-    """(doc_id, place, chunk, mark) for each chunk with words on several lines; ``mark`` is its hash."""
-    chunks = documents.select("doc_id", F.posexplode(line_chunks(F.col("text"), mean_lines)).alias("place", "chunk"))
-    return (chunks.filter(F.contains(F.btrim("chunk", F.lit(SPACE)), F.lit("\n")))
-            .withColumn("mark", F.xxhash64("chunk")))
 
+def repeated_pairs(documents: DataFrame) -> DataFrame:
+    """(doc_id, start, end) of each pair of lines that also stands wholly before it in the corpus.
 
-def repeated_chunks(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """(doc_id, place) of each chunk of several lines that equals, byte by byte, an earlier one of the corpus.
-
-    The first pass shuffles hashes only. Texts are compared for the hashes that occur more than once.
+    Only line numbers and hashes are stored and shuffled, never texts.
     """
-    marks = (_long_chunks(documents, mean_lines).groupBy("mark")
-             .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
-             .filter("n > 1").select("mark", "first"))
-    repeated = stored(marks, "line-marks")
-    found = likely_among(_long_chunks(documents, mean_lines), repeated, ["mark"]).join(repeated, "mark")
-    found = stored(found.withColumn("earliest", F.struct("doc_id", "place") == F.col("first")).drop("first"),
-                   "line-chunks")
-    firsts = found.filter("earliest").select("mark", F.col("chunk").alias("first_chunk"))
-    return (found.filter("not earliest").join(firsts, "mark").filter(F.col("chunk") == F.col("first_chunk"))
-            .select("doc_id", "place"))
-
-
-def remove_repeated_lines(documents: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """The documents without repeated chunks of lines, plus ``n_removed``, the number of chunks taken out.
-
-    The first occurrence, by ``doc_id`` and place, stays. A chunk counts as repeated only if it has words on at
-    least two lines. Texts without such a chunk, nulls and empty texts stay as they are; a text of repeated
-    chunks only becomes empty. All columns stay, except that a former ``n_removed`` is replaced.
+    pairs = stored(documents.filter(F.contains("text", F.lit("\n")))
+                   .select("doc_id", F.explode(line_pairs(F.col("text"))).alias("p")).select("doc_id", "p.*"),
+                   "line-pairs")
+    firsts = stored(pairs.groupBy("mark").agg(F.count(F.lit(1)).alias("n"),
+                                              F.min(F.struct("doc_id", "end")).alias("first"))
+                    .filter("n > 1").select("mark", "first"), "line-marks")
+    return (likely_among(pairs, firsts, ["mark"]).join(firsts, "mark")
+            .filter(F.struct("doc_id", F.col("start").alias("end")) > F.col("first")).select("doc_id", "start", "end"))
+
+
+def remove_repeated_lines(documents: DataFrame) -> DataFrame:
+    """The documents without repeated passages, plus ``n_removed``, the number of lines taken out.
+
+    A passage is a run of lines of which at least two have words. It goes, whatever stands around it, if the same
+    run stands wholly before it, by ``doc_id`` and line. Every run of that kind consists of pairs of neighbouring
+    lines that repeat, and every such pair is one, so the pairs find all of them with their exact edges. Of each
+    line at least one copy stays. Blank lines around a passage, single repeated lines, nulls and empty texts stay; a
+    text of repeated passages only becomes empty. All columns stay, except that a former ``n_removed`` is replaced.
     """
-    gone = repeated_chunks(documents, mean_lines).groupBy("doc_id").agg(F.collect_list("place").alias("_gone"))
+    gone = (repeated_pairs(documents).groupBy("doc_id")
+            .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("_gone")))
 
-    def rest(chunks: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), F.col("_gone"))
-        return F.array_join(F.transform(places, lambda k: F.get(chunks, k)), "\n")
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+        return F.array_join(F.transform(places, lambda k: F.get(lines, k)), "\n")
 
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(line_chunks(F.col("text"), mean_lines), rest))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
     others = [c for c in documents.columns if c != "n_removed"]
     return (documents.select(*others).join(gone, "doc_id", "left").withColumn("text", text)
-            .select(*others, F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
-            .withColumn("n_removed", F.greatest("n_removed", F.lit(0))))
+            .select(*others, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -1,44 +1,53 @@
-"""Chunks of lines: exact round trip, shift resistance, and removal against plain Python on the same chunks."""
+"""Repeated passages against a brute-force search for runs of lines that stand earlier in the corpus."""
 
 import random
 
-from pyspark.sql import functions as F
+from tallyspark.llm.line_dedup import remove_repeated_lines
 
-from tallyspark.llm.line_dedup import line_chunks, remove_repeated_lines
+SPACE = " \t\n\x0b\x0c\r"
 
 
 def made_up_documents():
-    """Invented texts with shared passages of up to 12 lines at different places, blank lines, nulls and repeats."""
+    """Invented texts with shared passages of 2 to 12 lines at different places, blank lines, nulls and repeats."""
     rng = random.Random(9)
     line = lambda: " ".join(rng.choice(["a", "bé", "漢", "d"]) + str(rng.randrange(99)) for _ in range(5))
-    shared = ["\n".join(line() for _ in range(rng.randint(2, 12))) for _ in range(5)]
-    texts = [None, "", "\n", "\n\n\n\n", "one line", "one line", "\n\n\n\n"]
+    shared = ["\n".join(line() for _ in range(n)) for n in (2, 2, 3, 3, 5, 12)] + [line() + "\n \n" + line()]
+    texts = [None, "", "\n", "\n\n\n\n", "one line", "one line", "\n\n\n\n", "x\nx\nx", "y\ny\ny\ny\ny", "a\n\nb", "a\nb",
+             "\na\n\nb\n", "one line\n\n"]
     for _ in range(60):
         parts = [line() for _ in range(rng.randint(0, 9))]
         parts.insert(rng.randint(0, len(parts)), rng.choice(shared))
         texts.append("\n".join(parts))
-    return list(enumerate([*texts, texts[-1], shared[0] + "\n" + shared[0]]))
+    return list(enumerate([*texts, texts[-1], shared[0] + "\n" + shared[0]])), shared
 
 
-def test_repeated_chunks_go_and_the_rest_stays(spark):
-    rows = made_up_documents()
+def without_repeated_runs(rows):
+    """For each text, every run of lines with words on both ends and on at least two lines, looked up in all before."""
+    seen, want = {}, {}
+    for i, text in rows:
+        lines, gone = (text or "").split("\n"), set()
+        full = [k for k, x in enumerate(lines) if x.strip(SPACE)]
+        runs = [(a, b) for a in full for b in full if a < b]
+        for a, b in runs:
+            seen.setdefault(tuple(lines[a:b + 1]), (i, b))
+        for a, b in runs:
+            if seen[tuple(lines[a:b + 1])] < (i, a):
+                gone.update(range(a, b + 1))
+        want[i] = (None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    return want
+
+
+def test_repeated_passages_go_whole_and_the_rest_stays(spark):
+    rows, shared = made_up_documents()
     documents = spark.createDataFrame([(*r, 5, "x") for r in rows],
                                       "doc_id long, text string, n_removed int, place string").repartition(5)
-    cut = {r.doc_id: r.c for r in documents.select("doc_id", line_chunks(F.col("text")).alias("c")).collect()}
-    assert all("\n".join(cut[i]) == t for i, t in rows if t is not None)
-    seen, want = set(), {}
-    for i, text in rows:
-        left = []
-        for chunk in cut[i] or []:
-            if "\n" not in chunk.strip(" \t\n\x0b\x0c\r") or chunk not in seen:
-                left.append(chunk)
-                seen.add(chunk)
-        want[i] = (None if text is None else "\n".join(left), len(cut[i] or []) - len(left))
     result = remove_repeated_lines(documents)
     assert sorted(result.columns) == sorted(documents.columns)
     got = {r.doc_id: (r.text, r.n_removed) for r in result.collect()}
-    assert got == want
-    assert sum(n for _, n in got.values()) > 30
+    assert got == without_repeated_runs(rows)
+    for passage in shared:
+        assert sum(passage in (text or "") for _, text in rows) > 1
+        assert sum(passage in (text or "") for text, _ in got.values()) == 1
 
 
 def test_empty_table(spark):
