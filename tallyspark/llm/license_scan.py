@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -34,14 +34,19 @@ def passages(text: Column) -> Column:
                     F.coalesce(whole, F.slice(numbered(F.array(text), "text"), 1, 0)))
 
 
+def pair_hashes(text: Column) -> Column:
+    """A hash for each two neighbouring words, in order; letter case and punctuation don't count."""
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return let(words, lambda w: F.transform(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))),
+                                            lambda word, i: F.xxhash64(word, F.get(w, i + 1))))
+
+
 def word_pairs(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     """The distinct pairs of neighbouring words (``pairs``) and their number; letter case and punctuation don't count.
 
     The number is never null and rows without pairs stay: a filter on it would find the pairs of each row again.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    pairs = let(words, lambda w: F.array_distinct(F.transform(
-        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda word, i: F.xxhash64(word, F.get(w, i + 1)))))
+    pairs = F.array_distinct(pair_hashes(F.col(text)))
     return rows.select(*keep, pairs.alias("pairs")).withColumn("n_pairs", F.coalesce(F.size("pairs"), F.lit(0)))
 
 
@@ -75,28 +80,69 @@ def templates(spark: SparkSession, texts: Sequence[tuple[str, str]], percent: in
     return sized.withColumn("n_pairs", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
 
 
+def wording_inside(documents: DataFrame, texts: Sequence[tuple[str, str]], percent: int) -> DataFrame:
+    """(doc_id, unit, place, license, dice) for licence wording anywhere in a text, whatever stands around it.
+
+    Every run of as many words as a template has is a candidate if it starts with two words of it. ``dice`` is the
+    share of the template's word pairs in the run, which is the Dice coefficient of two equally large sets. Runs
+    with the same start give the best template. Overlapping runs of one licence are one passage, and ``place``
+    is the number of the first word of its best run.
+    """
+    given = documents.sparkSession.createDataFrame([(i, *x) for i, x in enumerate(texts)],
+                                                   "template int, license string, text string")
+    known = (given.select("template", "license", pair_hashes(F.col("text")).alias("pairs"))
+             .select("template", "license", F.size("pairs").alias("length"),
+                     F.size(F.array_distinct("pairs")).alias("n_wanted"),
+                     F.explode(F.array_distinct("pairs")).alias("pair")))
+    hits = (documents.select("doc_id", F.posexplode(pair_hashes(F.col("text"))).alias("place", "pair"))
+            .join(F.broadcast(known), "pair").groupBy("doc_id", "template", "license", "length", "n_wanted")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "pair"))).alias("hits")))
+    least = F.ceil(F.col("n_wanted") * percent / 100).cast("int")
+
+    def run(hit: Column, i: Column) -> Column:
+        end = hit["place"] + F.col("length")
+        inside = F.filter(F.slice("hits", i + 1, F.col("length")), lambda other: other["place"] < end)
+        shared = F.when(F.get("hits", i + least - 1)["place"] < end,
+                        F.size(F.array_distinct(F.transform(inside, lambda other: other["pair"]))))
+        return F.struct(hit["place"].alias("place"), F.coalesce(shared, F.lit(0)).alias("shared"))
+
+    runs = (hits.filter(F.size("hits") >= least)
+            .select("doc_id", "license", "length", "n_wanted", F.explode(F.transform("hits", run)).alias("run"))
+            .filter(100 * F.col("run.shared") >= percent * F.col("n_wanted"))
+            .groupBy("doc_id", F.col("run.place").alias("place"))
+            .agg(F.min(F.struct((-F.col("run.shared") / F.col("n_wanted")).alias("order"), "license", "length")).alias("best"))
+            .select("doc_id", "place", "best.*"))
+    before = Window.partitionBy("doc_id", "license").orderBy("place")
+    covered = F.max(F.col("place") + F.col("length")).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    apart = runs.withColumn("new", F.coalesce(F.col("place") > covered, F.lit(True)).cast("int"))
+    return (apart.withColumn("passage", F.sum("new").over(before)).groupBy("doc_id", "license", "passage")
+            .agg(F.min(F.struct("order", "place")).alias("best"))
+            .select("doc_id", F.lit("words").alias("unit"), "best.place", "license", (-F.col("best.order")).alias("dice")))
+
+
 def scan_licenses(documents: DataFrame, texts: Sequence[tuple[str, str]] = LICENSE_TEXTS,
                   percent: int = PERCENT) -> DataFrame:
     """(doc_id, unit, place, license, dice) for each passage that words a licence; the best template per passage.
 
-    ``unit`` is line, paragraph or text and ``place`` its number in the document from 0. Equally good templates
-    give the first licence by name. Takes ``doc_id`` and ``text``; other columns are ignored. Nulls, empty texts and
-    passages of one word match nothing; an empty table gives no rows. Passages meet only templates of a fitting
+    ``unit`` is line, paragraph or text and ``place`` its number in the document from 0, or ``unit`` is words and
+    ``place`` the first word's number, for wording found anywhere in the text. Equally good templates give the first licence by name. Takes ``doc_id`` and ``text``; other columns are ignored. Nulls, empty texts and
+    passages of one word match nothing; an empty table gives no rows. Whole units meet only templates of a fitting
     size, by an equi-join on the number of pairs. Documents and passages without any telling word are left out
     before their pairs are made, which loses no match.
     """
     telling = r"(?<![\p{L}\p{N}])(?:" + "|".join(sorted(telling_words(texts, percent))) + r")(?![\p{L}\p{N}])"
     known = F.broadcast(templates(documents.sparkSession, texts, percent))
-    parts = (documents.filter(F.lower("text").rlike(telling))
-             .select("doc_id", F.explode(passages(F.col("text"))).alias("p"))
+    told = documents.filter(F.lower("text").rlike(telling))
+    parts = (told.select("doc_id", F.explode(passages(F.col("text"))).alias("p"))
              .select("doc_id", "p.unit", "p.place", "p.passage").filter(F.lower("passage").rlike(telling)))
     own = ["doc_id", "unit", "place"]
     both = F.size(F.array_intersect("pairs", "wanted"))
     scored = (word_pairs(parts, "passage", own).join(known, "n_pairs")
               .withColumn("dice", 2 * both / (F.col("n_pairs") + F.col("n_wanted")))
               .filter(100 * F.col("dice") >= percent))
-    return (scored.groupBy(*own).agg(F.min(F.struct((-F.col("dice")).alias("order"), "license")).alias("best"))
-            .select(*own, "best.license", (-F.col("best.order")).alias("dice")))
+    units = (scored.groupBy(*own).agg(F.min(F.struct((-F.col("dice")).alias("order"), "license")).alias("best"))
+             .select(*own, "best.license", (-F.col("best.order")).alias("dice")))
+    return units.unionByName(wording_inside(told, texts, percent))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,48 @@ def best(passage):
     return min(found, default=None)
 
 
+def best_runs(text):
+    """(first word, licence) -> share, from every run of a template's size that starts with one of its pairs."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    own, starts = list(zip(words, words[1:])), {}
+    for name, template in LICENSE_TEXTS:
+        wanted, length = pairs(template), len(re.findall(r"[^\W_]+", template)) - 1
+        for k, pair in enumerate(own):
+            share = len(wanted & set(own[k:k + length])) / len(wanted)
+            if pair in wanted and share >= 0.8:
+                starts.setdefault(k, []).append((-share, name, length))
+    passages, last = {}, {}
+    for k in sorted(starts):
+        order, name, length = min(starts[k])
+        first, end = last.get(name, (None, -1))
+        if k > end:
+            first = k
+        passages.setdefault((first, name), []).append((order, k))
+        last[name] = first, max(end, k + length)
+    return {(min(found)[1], name): round(min(found)[0], 9) for (_, name), found in passages.items()}
+
+
+def comment_block(text):
+    words = text.split()
+    return "\n".join("# " + " ".join(words[k:k + 9]) for k in range(0, len(words), 9))
+
+
+def test_wording_is_found_inside_lines_and_comment_blocks(spark):
+    full = {name: text for name, text in LICENSE_TEXTS[-7:]}
+    texts = ["We wrote this in spring. Released under the MIT License. Send us your remarks and questions.",
+             "# Copyright (c) 2020 A. Nyone\n#\n" + comment_block(full["MIT"]) + "\nimport os\nprint(os.name)",
+             "x = 1\n# tool, a made-up program\n" + comment_block(full["GPL-3.0"]) + "\ny = 2",
+             "Released under the MIT License. And again: released under the MIT License. Docs: licensed under CC BY 4.0.",
+             "The license of the software is not the point of this text, and the use of it is free."]
+    got = {}
+    for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        if r.unit == "words":
+            got[r.doc_id, r.place, r.license] = round(-r.dice, 9)
+    assert got == {(i, *key): share for i, text in enumerate(texts) for key, share in best_runs(text).items()}
+    assert sorted((i, name) for i, _, name in got) == [(0, "MIT"), (1, "MIT"), (2, "GPL-3.0"), (3, "CC-BY-4.0"),
+                                                       (3, "MIT"), (3, "MIT")]
+
+
 def test_matches_equal_a_comparison_with_every_template(spark):
     mit = LICENSE_TEXTS[2][1]
     texts = [None, "", "MIT", "released under the mit licence", "Some words.\nReleased under the MIT License.\nMore.",
@@ -40,6 +82,8 @@ def test_matches_equal_a_comparison_with_every_template(spark):
         for unit, k, passage in units:
             if found := best(passage):
                 want[i, unit, k] = (round(found[0], 9), found[1])
+        for (k, name), share in best_runs(text).items():
+            want[i, "words", k] = (share, name)
     assert got == want
     assert (9, "paragraph", 1) in got and (4, "line", 1) in got
 
