@@ -49,10 +49,11 @@ def repeated_words(words: Column) -> Column:
 
 
 def document_measures(documents: DataFrame) -> DataFrame:
-    """(doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed) per document.
+    """(doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, failed) per document.
 
-    A null text has no words. A document fails with under 50 words, or when over half of its words lie in repeated
-    three-word windows.
+    A null text has no words. A document fails the base rules with under 50 words, or when over half of its words lie
+    in repeated three-word windows. ``failed`` also holds for over one symbol in ten words, words of under 3 or over
+    10 characters on average, and texts of which over half of the lines repeat an earlier one.
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.col("source").alias("host"), text.alias("text"))
@@ -60,22 +61,26 @@ def document_measures(documents: DataFrame) -> DataFrame:
     measured = rows.select(
         "doc_id", "host", F.length(normalized("text")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (
+            F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("l"),
         let(words_of(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                                         repeated_words(w).alias("n_repeat_words"))).alias("w"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.select("doc_id", "host", "w.n_words", "word_chars", "n_symbols", "n_dup_lines",
-                           "w.n_repeat_words").withColumn("base_failed", failed)
+    junk = ((10 * F.col("n_symbols") > F.col("n_words")) | (F.col("word_chars") < 3 * F.col("n_words"))
+            | (F.col("word_chars") > 10 * F.col("n_words")) | (2 * F.col("n_dup_lines") > F.col("n_lines")))
+    return (measured.select("doc_id", "host", "w.n_words", "word_chars", "n_symbols", "l.n_lines", "l.n_dup_lines",
+                            "w.n_repeat_words")
+            .withColumn("base_failed", failed).withColumn("failed", F.col("base_failed") | junk).drop("n_lines"))
 
 
 def host_rates(measures: DataFrame) -> DataFrame:
-    """(host, n, failures, rate): each host's failure rate, shrunk by a beta prior fitted to all hosts.
+    """(host, n, failures, rate): each host's failure rate by all rules, shrunk by a beta prior fitted to all hosts.
 
     The prior's mean and strength follow from the mean and variance of the hosts' own rates, so a host with
     few documents is judged mostly by what is usual, and one with many by its own record.
     """
     hosts = stored(measures.groupBy("host").agg(F.count(F.lit(1)).alias("n"),
-                                                F.sum(F.col("base_failed").cast("long")).alias("failures")), "host-rates")
+                                                F.sum(F.col("failed").cast("long")).alias("failures")), "host-rates")
     own = F.col("failures") / F.col("n")
     mean, spread, noise = hosts.agg(F.avg(own), F.var_pop(own), F.avg(1 / F.col("n"))).first()
     mean = min(max(mean or 0.0, 1e-3), 1 - 1e-3)
@@ -88,7 +93,7 @@ def host_rates(measures: DataFrame) -> DataFrame:
 def judge_documents(documents: DataFrame, worst_rate: float = WORST_RATE) -> DataFrame:
     """The measures of each document with its host's shrunk failure rate and whether it is kept.
 
-    A document is kept if it passes itself and its host's rate is at most ``worst_rate``. Documents without a host
+    A document is kept if it passes all rules itself and its host's rate is at most ``worst_rate``. Documents without a host
     are judged as one host. Takes ``doc_id``, ``text`` and ``source`` (the host); other columns are ignored.
     An empty table gives an empty result.
     """
@@ -96,7 +101,7 @@ def judge_documents(documents: DataFrame, worst_rate: float = WORST_RATE) -> Dat
     rates = stored(host_rates(measures).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate")),
                    "host-verdicts")
     return (measures.join(rates, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= worst_rate)))
+            .withColumn("kept", ~F.col("failed") & (F.col("host_rate") <= worst_rate)))
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -47,5 +47,18 @@ def test_bad_host_loses_its_good_documents(spark):
     assert 2000 in kept and 2001 not in kept
 
 
+def test_host_of_junk_loses_its_good_documents(spark):
+    good = " ".join(f"word{i}" for i in range(80))
+    # Invented junk of 80 different words each: symbols, tiny words, endless words, and lines that repeat.
+    junk = [" ".join(f"w{i}#|$" for i in range(80)), " ".join(chr(0x4E00 + i) for i in range(80)),
+            " ".join(f"{i:012}" for i in range(80)), good + "\nsame line" * 9]
+    rows = [(i, good, "usual") for i in range(200)]
+    rows += [(1000 + i, junk[i % 4] if i % 10 else good, "junk") for i in range(200)]
+    rows += [(2000 + i, text, "usual") for i, text in enumerate(junk)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if r.kept} == set(range(200))
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
