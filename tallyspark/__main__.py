@@ -13,7 +13,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ("agents", "coverage", "feeds", "model", "portal", "predictions", "replica", "serving", "stages",
+MODULES = ("agents", "coverage", "feeds", "geocodes", "model", "portal", "predictions", "replica", "serving", "stages",
            "summary", "tracking", "vocabulary", "warehouse")
 STREAMING = ("feed_reconcile", "incremental", "landing_lag", "stage_latency")
 
