@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -96,8 +96,8 @@ def fingerprint_links(prints: DataFrame, longest: int = LONGEST_PAIRED_LIST) ->
     are linked through the values around them. No link is lost in either way.
     """
     keys = ["places", "bytes"]
-    lists = stored(_index(prints).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "simhash-lists")
-    entries = stored(_index(prints).join(lists, keys), "simhash-entries")
+    size = F.count(F.lit(1)).over(Window.partitionBy(*keys))  # five fixed bytes leave 2^24 values in a list at most
+    entries = stored(_index(prints).withColumn("n", size).filter("n > 1"), "simhash-entries")
     short = entries.filter(F.col("n") <= longest)
     pairs = (short.select(*keys, F.col("print").alias("one"))
              .join(short.select(*keys, F.col("print").alias("other")), keys)
