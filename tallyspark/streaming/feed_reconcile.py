@@ -1,69 +1,66 @@
 """Replica changes the warehouse did not pick up within a grace period, continuously.
 
-Both tables are read as streams with watermarks on their event times. A
-left-outer stream-stream join, bounded by the grace period on event time,
-emits a change with no warehouse row once the watermark passes its grace -
-Spark evicts join state behind the watermark, so state stays bounded by the
-watermark delay rather than growing with the history.
-
-The stream gives early alerts: it leaves out rows that arrive behind the
-watermark and changes whose grace has not passed. The final answer is settled
-by the same rule in batch against everything landed, so late changes and late
-warehouse rows count.
+Both tables are read as streams into one state per listing: the times of its changes and those of its warehouse rows.
+The state outlives the watermark, so a change or a warehouse row that lands late still settles the listing. Each
+micro-batch writes the listings it touched with their open changes, under its own number; a listing's newest such row
+is its present state. A restart goes on from the checkpoint and reads only new files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import instant_as_ntz, ntz_as_instant
 from ..session import shared_dir
-from ..sources.tables import Tables
-from .common import run_available, table_stream
+from .common import run_available, table_stream, write_partials
 
 GRACE_HOURS = 6
-CHANGE = ["provider_id", "property_id", "mls_update_date"]
-
-
-def unseen_changes(properties: DataFrame, fact: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:
-    """Batch form: distinct changes with no warehouse row within ``grace_hours`` after them."""
-    changes = properties.filter(F.col("mls_update_date").isNotNull()).select(*CHANGE).distinct()
-    f = fact.select("provider_id", F.col("mlsid").alias("property_id"), "modificationtimestamp")
-    seen = changes.join(f, ["provider_id", "property_id"]).filter(
-        (F.col("modificationtimestamp") >= F.col("mls_update_date"))
-        & (F.col("modificationtimestamp") <= F.timestamp_add("HOUR", F.lit(grace_hours), F.col("mls_update_date"))))
-    return changes.join(seen.select(*CHANGE), CHANGE, "left_anti")
-
-
-def start_unseen_stream(spark: SparkSession, root: str, out: str, checkpoint: str, grace_hours: int = GRACE_HOURS,
-                        change_delay: str = "1 day", fact_delay: str = "1 day", available_now: bool = True,
-                        max_files: int = 256):
-    """Start the alert stream; a micro-batch takes at most ``max_files`` new files of each table."""
-    changes = (table_stream(spark, root, "mls_properties", max_files)
-               .filter(F.col("mls_update_date").isNotNull())
-               .select("provider_id", "property_id", ntz_as_instant("mls_update_date").alias("change_time"))
-               .withWatermark("change_time", change_delay)
-               .dropDuplicates(["provider_id", "property_id", "change_time"]))
-    facts = (table_stream(spark, root, "fact_listings", max_files)
-             .select(F.col("provider_id").alias("f_provider"), F.col("mlsid").alias("f_id"),
-                     ntz_as_instant("modificationtimestamp").alias("fact_time"))
-             .filter(F.col("fact_time").isNotNull())
-             .withWatermark("fact_time", fact_delay))
-    cond = ((F.col("f_provider") == F.col("provider_id")) & (F.col("f_id") == F.col("property_id"))
-            & (F.col("fact_time") >= F.col("change_time"))
-            & (F.col("fact_time") <= F.col("change_time") + F.expr(f"INTERVAL {grace_hours} HOURS")))
-    unseen = (changes.join(facts, cond, "leftOuter").filter(F.col("f_id").isNull())
-              .select("provider_id", "property_id", instant_as_ntz("change_time").alias("mls_update_date")))
-    writer = unseen.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint) \
-        .outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+LISTING = ["provider_id", "property_id"]
+
+
+def _times(rows: DataFrame, kind: str, listing_id: str, time: str, delay: str) -> DataFrame:
+    return (rows.filter(F.col(time).isNotNull())
+            .select("provider_id", F.col(listing_id).alias("property_id"), F.lit(kind).alias("kind"),
+                    ntz_as_instant(time).alias("time"))
+            .withWatermark("time", delay))
+
+
+def open_times(changes: Column, seen: Column, grace_hours: int) -> Column:
+    """The change times that no warehouse time follows within the grace period."""
+    grace = F.expr(f"INTERVAL {grace_hours} HOURS")
+    return F.filter(changes, lambda c: ~F.exists(seen, lambda s: (s >= c) & (s <= c + grace)))
+
+
+def start_open_changes(spark: SparkSession, root: str, out: str, checkpoint: str, grace_hours: int = GRACE_HOURS,
+                       delay: str = "1 day", available_now: bool = True, max_files: int = 256) -> StreamingQuery:
+    """Keep ``out`` up to date with the open changes; a micro-batch takes at most ``max_files`` new files of each table.
+
+    The watermark, ``delay`` behind the newest times of both tables, shows in the query's progress how far the answer is
+    final. It drops nothing.
+    """
+    changes = _times(table_stream(spark, root, "mls_properties", max_files), "change", "property_id", "mls_update_date", delay)
+    facts = _times(table_stream(spark, root, "fact_listings", max_files), "seen", "mlsid", "modificationtimestamp", delay)
+    of_kind = lambda kind: F.collect_set(F.when(F.col("kind") == kind, F.col("time")))
+    state = changes.unionByName(facts).groupBy(*LISTING).agg(of_kind("change").alias("changes"), of_kind("seen").alias("seen"))
+    writer = (state.select(*LISTING, open_times(F.col("changes"), F.col("seen"), grace_hours).alias("open"))
+              .writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_partials(out)))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def open_changes(spark: SparkSession, out: str, due: Column | None = None, grace_hours: int = GRACE_HOURS) -> DataFrame:
+    """Every change that is open in the newest state of its listing.
+
+    With ``due``, a zone-less time such as the stream's watermark, only those whose grace period had ended by then.
+    """
+    newest = spark.read.parquet(out).groupBy(*LISTING).agg(F.max_by("open", "batch_id").alias("open"))
+    rows = newest.select(*LISTING, F.explode("open").alias("time")).select(*LISTING, instant_as_ntz("time").alias("mls_update_date"))
+    return rows if due is None else rows.filter(F.timestamp_add("HOUR", F.lit(grace_hours), F.col("mls_update_date")) < due)
 
 
 def streaming_feed_reconcile(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Write early alerts for what has newly landed, then settle the answer against everything landed."""
-    work = work or shared_dir(spark, "unseen_changes")
-    run_available(start_unseen_stream(spark, root, f"{work}/unseen", f"{work}/checkpoint"))
-    t = Tables(spark, root)
-    return unseen_changes(t.mls_properties, t.fact_listings)
+    """Take in what has newly landed, and return every change that is open now."""
+    work = work or shared_dir(spark, "open_changes")
+    run_available(start_open_changes(spark, root, f"{work}/open", f"{work}/checkpoint"))
+    return open_changes(spark, f"{work}/open")

@@ -52,6 +52,14 @@ def test_late_changes_and_late_warehouse_rows_count(spark, tmp_path):
 
     assert land([listing(1, "a", 10), listing(1, "b", 28)], [("b", 28)]) == {"a"}
     assert land([listing(1, "late", 11)], [("a", 10)]) == {"late"}
+    # "c" was in the warehouse before its change landed; "b" changed again and is open again.
+    assert land([listing(1, "b", 29)], [("c", 9), ("late", 12)]) == {"late", "b"}
+    assert land([listing(1, "c", 9)], [("b", 29)]) == {"late"}
+    batches = spark.read.parquet(f"{tmp_path}/work/open").groupBy("batch_id").agg(F.collect_set("property_id").alias("ids"))
+    assert sorted(map(sorted, (r.ids for r in batches.collect()))) == [["a", "b"], ["a", "late"], ["b", "c"], ["b", "c", "late"]]
+    at = lambda day: F.expr(f"TIMESTAMP_NTZ'2026-06-{day} 05:00:00'")
+    due = {day: feed_reconcile.open_changes(spark, f"{tmp_path}/work/open", at(day)).count() for day in (11, 12)}
+    assert due == {11: 0, 12: 1}
 
 
 def test_json_values_keep_their_case(spark):
