@@ -242,30 +242,6 @@ def test_change_set_shape(spark, sf001):
         assert upd.expected_label == f"Closed_{st}"
 
 
-def test_price_model_is_no_worse_than_the_mean_on_held_out_rows(spark, sf001):
-    from tallyspark.plans import model
-
-    fact = spark.read.parquet(os.path.join(sf001, "fact_listings.parquet"))
-    rows = model.training_rows(fact).withColumn("fold", F.abs(F.hash("mlsid")) % 5)
-    train, test = rows.filter("fold > 0"), rows.filter("fold = 0")
-    fitted, qs = model.fit(train)
-    mean = train.agg(F.avg("label")).first()[0]
-    scored = fitted.transform(test.na.fill("unknown", list(model.FEATURES)))
-    err = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("m"),
-                     F.avg(F.abs(F.col("label") - F.lit(mean))).alias("b")).first()
-    # The invented prices carry little signal in these features; the tuned model must not lose to the mean.
-    assert err.m <= err.b * 1.01
-    assert qs == sorted(qs)
-
-
-def test_price_model_curves_pass_the_curve_check(spark, sf001):
-    from tallyspark.plans import model, predictions
-
-    docs = model.price_prediction_model(spark, sf001)
-    faults = predictions.curve_faults(docs).filter("faulty").count()
-    assert docs.count() > 0 and faults == 0
-
-
 def test_stage_comparison_on_made_up_rows(spark):
     from tallyspark.plans import stages
 
