@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("mls_properties", "mls_photos", "mls_open_houses", "agent_roster", "fact_listings", "serving_listings",
-          "price_predictions", "stage_tracking", "feed_landings", "portal_export", "city_lookup", "geo_areas")
+          "price_predictions", "stage_tracking", "feed_landings", "portal_export", "city_lookup", "geo_areas",
+          "dim_photos", "dim_open_houses", "open_house_pages", "geocode_cache")
 
 
 def norm(v):
