@@ -16,14 +16,28 @@ from .text import is_false, is_true
 # --- warehouse fact ---------------------------------------------------------
 
 PUBLISHABLE_STATUSES = ("Active", "Pending")
+UNSERVED_STATUSES = ("UNKNOWN", "Sold")
 
 
 def publishable_fact() -> Column:
     """A warehouse row that ought to be served: active or pending, supported type,
     not a duplicate, not filtered, with a ZIP code and internet display allowed."""
+    return is_true(F.col("house_status").isin(*PUBLISHABLE_STATUSES)) & _displayable_fact()
+
+
+def unsold_fact() -> Column:
+    """As ``publishable_fact``, for every status but unknown and sold."""
+    return is_true(~F.col("house_status").isin(*UNSERVED_STATUSES)) & _displayable_fact()
+
+
+def benchmark_fact() -> Column:
+    """A warehouse row that a portal would show: not closed at the provider, not a duplicate and not filtered."""
+    return is_true(~F.col("status").isin(*FEED_CLOSED_STATUSES)) & is_false("is_duplicated") & is_false("is_filter")
+
+
+def _displayable_fact() -> Column:
     return (
-        is_true(F.col("house_status").isin(*PUBLISHABLE_STATUSES))
-        & is_true(F.col("housetype") != "UNSUPPORTED")
+        is_true(F.col("housetype") != "UNSUPPORTED")
         & is_false(F.col("is_duplicated"))
         & is_false(F.col("is_filter"))
         & F.col("zipcode").isNotNull()
@@ -104,10 +118,11 @@ def _city_rules(allow_29_palms: bool) -> Column:
 
 
 def eligible_profile(profile: str) -> Column:
-    """Listing rules of one eligibility profile: ``standalone``, ``six_months`` or ``joined``.
+    """Listing rules of one eligibility profile: ``standalone``, ``six_months``, ``joined``, ``settled`` or ``undated``.
 
     Times are fixed for an as-of of 2026-07-01 00:00:00: the six-month window
-    is replica updates strictly between 180 days and five hours back.
+    is replica updates strictly between 180 days and five hours back. A settled
+    listing is a joined one that did not change in the last five hours.
     """
     price = F.col("listing_price")
     if profile == "standalone":
@@ -117,6 +132,11 @@ def eligible_profile(profile: str) -> Column:
                 & (F.col("last_update_date") < ntz("2026-06-30 19:00:00")) & _city_rules(False))
     elif profile == "joined":
         rule = (price >= 30000) & (F.col("mls_update_date") > ntz("2017-01-01 00:00:00"))
+    elif profile == "settled":
+        rule = ((price >= 30000) & (F.col("mls_update_date") > ntz("2017-01-01 00:00:00"))
+                & (F.col("mls_update_date") < ntz("2026-06-30 19:00:00")))
+    elif profile == "undated":
+        rule = price >= 30000
     else:
         raise ValueError(f"unknown profile {profile}")
     return F.coalesce(_common_listing_rules() & rule, F.lit(False))

@@ -87,7 +87,7 @@ def resolve_contacts(fact: DataFrame, roster: DataFrame, inline=INLINE_CONTACT_P
                            F.col("memberpreferredphone").alias("agent_phone"),
                            F.col("memberstatelicense").alias("agent_license"))
     offices = active.select("provider_id", "officekeynumeric", F.col("officename").alias("office_name"),
-                            F.col("officephone").alias("office_phone"))
+                            F.col("officephone").alias("office_phone")).distinct()  # one row per office, not per agent
     listed = fact.filter(~F.col("provider_id").isin(*inline)).select("provider_id", "mlsid", "agentkeynumeric", "officekeynumeric")
     with_agent = hot_split_join(listed, agents, ["provider_id", "agentkeynumeric"], "inner", min_rows=hot_rows)
     joined = (hot_split_join(with_agent, offices, ["provider_id", "officekeynumeric"], "inner", min_rows=hot_rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import rules
 from ..functions.geometry import polygon_contains
 from ..functions.providers import VENDOR_CODES, provider_of_vendor_code
 from ..functions.text import is_true, present
@@ -110,6 +111,36 @@ def zip_coverage_summary(found: DataFrame) -> DataFrame:
     return g.select("*", ratio.alias("ratio"), verdict.alias("verdict"))
 
 
+def population_coverage(properties: DataFrame, fact: DataFrame, serving: DataFrame) -> DataFrame:
+    """Per population and provider, how many listings are expected and served, with a verdict.
+
+    ``settled`` and ``undated`` come from the replica, ``unsold`` and ``benchmark`` from the warehouse. The benchmark
+    allows no missing listing. The others fail beyond one percent or 500 missing listings.
+    """
+    def members(rows: DataFrame, listing_id: str, tests: dict) -> DataFrame:
+        flags = rows.groupBy("provider_id", F.col(listing_id).alias("listing_id")).agg(
+            *(F.bool_or(test).alias(name) for name, test in tests.items()))
+        names = F.array_compact(F.array(*(F.when(F.col(name), F.lit(name)) for name in tests)))
+        return flags.select("provider_id", "listing_id", F.explode(names).alias("profile"))
+
+    expected = (members(properties, "property_id", {p: rules.eligible_profile(p) for p in ("settled", "undated")})
+                .unionByName(members(fact, "mlsid", {"unsold": rules.unsold_fact(), "benchmark": rules.benchmark_fact()})))
+    served = (serving.filter(rules.serving_indexed()).select(F.col("currentListing.vendorMlsId").alias("listing_id"))
+              .distinct().withColumn("_served", F.lit(True)))
+    counts = (expected.join(served, "listing_id", "left").groupBy("profile", "provider_id")
+              .agg(F.count(F.lit(1)).alias("expected"), F.count("_served").alias("served"))
+              .withColumn("missing", F.col("expected") - F.col("served")))
+    ratio, verdict = ratio_verdict(F.col("expected"), F.col("missing"), [F.col("missing")])
+    strict = F.when(F.col("missing") > 0, "fail").otherwise("pass")
+    return counts.select("*", ratio.alias("ratio"), F.when(F.col("profile") == "benchmark", strict).otherwise(verdict).alias("verdict"))
+
+
+def profile_serving_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each wider listing population is served, per provider."""
+    t = Tables(spark, root)
+    return population_coverage(t.mls_properties, t.fact_listings, t.serving_listings)
+
+
 def zip_coverage_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per provider: on-market listing ZIPs and flags against the ZIP coverage areas."""
     t = Tables(spark, root)
