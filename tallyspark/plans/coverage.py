@@ -10,6 +10,8 @@ from ..functions.geometry import polygon_contains
 from ..functions.providers import VENDOR_CODES, provider_of_vendor_code
 from ..functions.text import is_true, present
 from ..operators.gates import ratio_verdict
+from ..session import shared_dir
+from ..sources.sinks import stored_run, write_run
 from ..sources.tables import Tables
 from .serving import masked_keys, newest_documents
 
@@ -141,10 +143,16 @@ def profile_serving_coverage(spark: SparkSession, root: str) -> DataFrame:
     return population_coverage(t.mls_properties, t.fact_listings, t.serving_listings)
 
 
-def zip_coverage_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Per provider: on-market listing ZIPs and flags against the ZIP coverage areas."""
+def zip_coverage_reconcile(spark: SparkSession, root: str, out: str | None = None, run_id: str = "run-2026-07-01") -> DataFrame:
+    """Per provider: on-market listing ZIPs and flags against the ZIP coverage areas.
+
+    The run also keeps each provider's ratio and verdict.
+    """
     t = Tables(spark, root)
-    return zip_coverage(t.serving_listings, t.geo_areas)
+    out = out or shared_dir(spark, "zip_coverage")
+    found = stored_run(zip_coverage(t.serving_listings, t.geo_areas), f"{out}/zips", run_id)
+    write_run(zip_coverage_summary(found), f"{out}/verdicts", run_id)
+    return found
 
 
 def assign_neighborhoods(serving: DataFrame, areas: DataFrame, cell: float = 0.01) -> DataFrame:

@@ -18,6 +18,8 @@ from ..functions.timelabels import with_time_label
 from ..operators.gates import ratio_verdict, rollup_counts
 from ..operators.keys import keep_one
 from ..operators.reconcile import reconcile_fields, reconcile_keys
+from ..session import shared_dir
+from ..sources.sinks import stored_run, write_run
 from ..sources.tables import Tables
 
 NEWEST_FIRST = [("_updated", "desc"), ("_document", "asc")]
@@ -179,9 +181,6 @@ def findings_history_write(spark: SparkSession, root: str, history: str | None =
     Rerunning a run id replaces only that run's partition. The result is read
     back from the written rollup table.
     """
-    from ..session import shared_dir
-    from ..sources.sinks import stored_run
-
     t = Tables(spark, root)
     findings = key_findings_with_provider(t.fact_listings, t.serving_listings, t.stage_tracking)
     history = history or shared_dir(spark, "findings_history")
@@ -273,9 +272,12 @@ def photo_gap_classification(photos: DataFrame, serving: DataFrame) -> DataFrame
 
 
 def photo_gap_gate(photos: DataFrame, serving: DataFrame) -> DataFrame:
+    return gap_verdict(_photo_gaps(photos, serving))
+
+
+def gap_verdict(gaps: DataFrame) -> DataFrame:
     """Passes only if no key is missing and the photo totals agree over keys on both sides
     (keys with provider photos and a serving document, zero-photo documents included)."""
-    gaps = _photo_gaps(photos, serving)
     both = F.col("source_count").isNotNull() & F.col("has_document")
     return gaps.agg(
         F.count_if(F.col("class") == "missing").alias("missing"),
@@ -284,10 +286,16 @@ def photo_gap_gate(photos: DataFrame, serving: DataFrame) -> DataFrame:
     ).withColumn("passes", (F.col("missing") == 0) & (F.col("source_total") == F.col("target_total")))
 
 
-def photo_gap_classes(spark: SparkSession, root: str) -> DataFrame:
-    """Photo gap class per listing: match, zero_target, placeholder, surplus, missing, surplus_key."""
+def photo_gap_classes(spark: SparkSession, root: str, out: str | None = None, run_id: str = "run-2026-07-01") -> DataFrame:
+    """Photo gap class per listing: match, zero_target, placeholder, surplus, missing, surplus_key.
+
+    The run also keeps its verdict.
+    """
     t = Tables(spark, root)
-    return photo_gap_classification(t.mls_photos, t.serving_listings)
+    out = out or shared_dir(spark, "photo_gaps")
+    gaps = stored_run(_photo_gaps(t.mls_photos, t.serving_listings), f"{out}/listings", run_id)
+    write_run(gap_verdict(gaps), f"{out}/verdict", run_id)
+    return gaps.drop("has_document")
 
 
 # --- open houses ----------------------------------------------------------------------

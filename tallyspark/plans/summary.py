@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.gates import ratio_verdict
+from ..session import shared_dir
+from ..sources.sinks import stored_run
 from ..sources.tables import Tables
 from .coverage import remarks_keys, zip_coverage, zip_coverage_summary
 from .feeds import agent_difference, agent_gate, window_findings
 from .predictions import sanity
+from .repairs import slim_documents
 from .serving import gate_key_findings, key_findings_with_provider, photo_gap_gate
 from .tracking import completeness
 
@@ -41,24 +44,25 @@ def window_gate(findings: DataFrame) -> DataFrame:
     return g.select("provider_id", ratio.alias("ratio"), verdict.alias("verdict"))
 
 
-def summarize(t: Tables) -> DataFrame:
+def summarize(t: Tables, documents: DataFrame) -> DataFrame:
+    """The verdicts of all checks; ``documents`` are the serving documents, or a slim copy that the checks share."""
     none = F.lit(None)
 
     def passfail(c):
         return F.when(F.col(c), "pass").otherwise("fail")
 
     parts = [
-        _row(gate_key_findings(key_findings_with_provider(t.fact_listings, t.serving_listings, t.stage_tracking)),
+        _row(gate_key_findings(key_findings_with_provider(t.fact_listings, documents, t.stage_tracking)),
              "warehouse_serving"),
         _row(completeness(t.mls_properties, t.stage_tracking, t.city_lookup), "tracking"),
-        _row(remarks_keys(t.mls_properties, t.serving_listings, t.stage_tracking), "remarks", ratio=none),
-        _row(zip_coverage_summary(zip_coverage(t.serving_listings, t.geo_areas)), "zip_coverage"),
+        _row(remarks_keys(t.mls_properties, documents, t.stage_tracking), "remarks", ratio=none),
+        _row(zip_coverage_summary(zip_coverage(documents, t.geo_areas)), "zip_coverage"),
         _row(window_gate(window_findings(t.feed_landings, t.fact_listings)), "feed_window"),
-        _row(photo_gap_gate(t.mls_photos, t.serving_listings), "photos",
+        _row(photo_gap_gate(t.mls_photos, documents), "photos",
              provider=none, ratio=none, verdict=passfail("passes")),
         _row(agent_gate(agent_difference(t.feed_landings, t.agent_roster)), "agent_dimension",
              provider=none, ratio=none, verdict=passfail("passes")),
-        _row(sanity(t.serving_listings, t.price_predictions), "predictions", provider=none,
+        _row(sanity(documents, t.price_predictions), "predictions", provider=none,
              ratio=F.col("coverage") * 100),
     ]
     out = parts[0]
@@ -67,6 +71,7 @@ def summarize(t: Tables) -> DataFrame:
     return out
 
 
-def monitoring_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Every gate's ratio and verdict per check and provider, in one table."""
-    return summarize(Tables(spark, root))
+def monitoring_summary(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every gate's ratio and verdict per check and provider, in one table. The serving documents are read once."""
+    t = Tables(spark, root)
+    return summarize(t, stored_run(slim_documents(t.serving_listings), work or shared_dir(spark, "summary"), "documents"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyspark.plans import coverage, feeds, portal, predictions, replica, serving, warehouse
 from tallyspark.sources import feeds as pages
 from tallyspark.sources.sinks import read_latest
+from tallyspark.sources.tables import Tables
 from tallyspark.streaming import feed_reconcile, incremental
 
 T = "TIMESTAMP_NTZ'2026-06-{} 00:00:00'"
@@ -108,3 +109,25 @@ def test_long_texts_are_not_read_for_other_fields(spark, sf001, job):
 def test_the_funnel_reads_one_text_per_side(spark, sf001):
     plan = coverage.remarks_funnel(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "rawjson" not in plan and "expertsInfo" not in plan
+
+
+def test_verdicts_are_kept_with_the_run(spark, sf001, tmp_path):
+    gaps = serving.photo_gap_classes(spark, sf001, f"{tmp_path}/photos", "r")
+    photos = spark.read.parquet(f"{tmp_path}/photos/verdict").first()
+    assert photos.missing == gaps.filter("class = 'missing'").count() and photos.passes == (photos.missing == 0)
+    agents = feeds.agent_dimension_reconcile(spark, sf001, f"{tmp_path}/agents", "r")
+    verdict = spark.read.parquet(f"{tmp_path}/agents/verdict").first()
+    assert (verdict.missing, verdict.passes) == ((n := agents.filter("side = 'missing'").count()), n == 0)
+    zips = coverage.zip_coverage_reconcile(spark, sf001, f"{tmp_path}/zips", "r")
+    ratios = spark.read.parquet(f"{tmp_path}/zips/verdicts").collect()
+    assert {r.provider_id for r in ratios} == {r.provider_id for r in zips.select("provider_id").distinct().collect()}
+
+
+def test_the_summary_does_not_depend_on_the_slim_copy(spark, sf001):
+    from tallyspark.plans import summary
+
+    tables = Tables(spark, sf001)
+    whole = summary.summarize(tables, tables.serving_listings).collect()
+    assert sorted(map(repr, whole)) == sorted(map(repr, summary.monitoring_summary(spark, sf001).collect()))
+    plan = summary.monitoring_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "serving_listings" not in plan
