@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.providers import provider_aliases
 from ..functions.text import col, present
+from ..sources.sinks import read_latest
 from ..sources.tables import Tables
 
 # House-type vocabulary: lower-cased provider type values for each class, tested in this order.
@@ -48,27 +49,37 @@ def house_type_classification(spark: SparkSession, root: str) -> DataFrame:
 
 # Provider statuses that mean a listing has left the market (trimmed, lower-cased).
 OFF_MARKET_STATUS_NAMES = ("closed", "sold", "expired", "withdrawn", "canceled", "delete", "off market")
-# Per-provider overrides of the off-market list; providers absent here use the default.
-OFF_MARKET_BY_PROVIDER: dict[int, tuple[str, ...]] = {}
+STATUS_ROWS = "provider_id int, status string, market string"
 
 
-def market_label(status: str = "listing_status", provider: str = "provider_id"):
-    """``off_market`` when the status is an off-market name for its provider, ``on_market`` otherwise; null status gives null."""
-    s = F.lower(F.trim(col(status)))
-    off = s.isin(*OFF_MARKET_STATUS_NAMES)
-    for pid, names in OFF_MARKET_BY_PROVIDER.items():
-        off = F.when(col(provider) == pid, s.isin(*names)).otherwise(off)
-    return F.when(col(status).isNull(), None).when(off, "off_market").otherwise("on_market")
+def common_statuses(spark: SparkSession) -> DataFrame:
+    """The off-market names that hold for every provider, as rows of a status table (``provider_id`` null)."""
+    return spark.createDataFrame([(None, name, "off_market") for name in OFF_MARKET_STATUS_NAMES], STATUS_ROWS)
 
 
-def market_status(properties: DataFrame) -> DataFrame:
-    return properties.select("provider_id", "property_id", "listing_status",
-                             market_label().alias("market")).distinct()
+def market_status(properties: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
+    """Replica statuses with ``market``: as a status table of ``STATUS_ROWS`` says, else ``on_market``; null without a status.
+
+    Names and codes match trimmed and ignoring case. A provider's own row for a status replaces the common row. The
+    table holds a few rows per provider, so it is broadcast.
+    """
+    statuses = statuses if statuses is not None else common_statuses(properties.sparkSession)
+    named = statuses.select("provider_id", F.lower(F.trim("status")).alias("_status"), "market")
+    common = named.filter("provider_id is null").groupBy("_status").agg(F.max("market").alias("_common"))
+    own = named.filter("provider_id is not null").groupBy("provider_id", "_status").agg(F.max("market").alias("_own"))
+    rows = properties.select("provider_id", "property_id", "listing_status").distinct()
+    market = F.when(F.col("listing_status").isNotNull(), F.coalesce("_own", "_common", F.lit("on_market")))
+    return (rows.withColumn("_status", F.lower(F.trim("listing_status")))
+            .join(F.broadcast(common), "_status", "left").join(F.broadcast(own), ["provider_id", "_status"], "left")
+            .select("provider_id", "property_id", "listing_status", market.alias("market")))
 
 
-def market_status_labels(spark: SparkSession, root: str) -> DataFrame:
-    """On- or off-market label per replica listing row from provider statuses."""
-    return market_status(Tables(spark, root).mls_properties)
+def market_status_labels(spark: SparkSession, root: str, statuses: str | None = None) -> DataFrame:
+    """On- or off-market label per replica listing row from provider statuses.
+
+    ``statuses`` is the path of a versioned status table; its newest version is used.
+    """
+    return market_status(Tables(spark, root).mls_properties, read_latest(spark, statuses) if statuses else None)
 
 
 # Versioned per-provider listing rules. Each provider names the type column it
