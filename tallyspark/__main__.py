@@ -13,8 +13,8 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ("agents", "coverage", "feeds", "geocodes", "model", "portal", "predictions", "replica", "serving", "stages",
-           "summary", "tracking", "vocabulary", "warehouse")
+MODULES = ("agents", "coverage", "feeds", "geocodes", "model", "open_houses", "portal", "predictions", "repairs", "replica",
+           "requests", "serving", "stages", "summary", "tracking", "vocabulary", "warehouse")
 STREAMING = ("feed_reconcile", "incremental", "landing_lag", "stage_latency")
 
 
