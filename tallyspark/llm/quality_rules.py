@@ -1,4 +1,4 @@
-"""Quality rules per document and per host: a host whose documents mostly fail loses all of them."""
+"""Quality rules by host: a host whose documents mostly fail loses all of them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from .storage import stored
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WORST_RATE = 0.5
+# Scripts whose texts put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def let(value: Column, body) -> Column:
@@ -53,24 +55,27 @@ def document_measures(documents: DataFrame) -> DataFrame:
 
     A null text has no words. A document fails the base rules with under 50 words, or when over half of its words lie
     in repeated three-word windows. ``failed`` also holds for over one symbol in ten words, words of under 3 or over
-    10 characters on average, and texts of which over half of the lines repeat an earlier one.
+    10 characters on average, and texts of which over half of the lines repeat an earlier one. The length of words isn't
+    judged where half of the characters or more belong to scripts without spaces.
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.col("source").alias("host"), text.alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     measured = rows.select(
-        "doc_id", "host", F.length(normalized("text")).cast("long").alias("word_chars"),
+        "doc_id", "host", "text", F.length(normalized("text")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"), (
             F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("l"),
         let(words_of(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                                         repeated_words(w).alias("n_repeat_words"))).alias("w"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    junk = ((10 * F.col("n_symbols") > F.col("n_words")) | (F.col("word_chars") < 3 * F.col("n_words"))
-            | (F.col("word_chars") > 10 * F.col("n_words")) | (2 * F.col("n_dup_lines") > F.col("n_lines")))
-    return (measured.select("doc_id", "host", "w.n_words", "word_chars", "n_symbols", "l.n_lines", "l.n_dup_lines",
+    odd_words = (F.col("word_chars") < 3 * F.col("n_words")) | (F.col("word_chars") > 10 * F.col("n_words"))
+    spaced = 2 * F.regexp_count("text", F.lit(UNSPACED)) < F.col("word_chars")
+    junk = ((10 * F.col("n_symbols") > F.col("n_words")) | (2 * F.col("n_dup_lines") > F.col("n_lines"))
+            | F.when(odd_words, spaced).otherwise(False))
+    return (measured.select("doc_id", "host", "text", "w.n_words", "word_chars", "n_symbols", "l.n_lines", "l.n_dup_lines",
                             "w.n_repeat_words")
-            .withColumn("base_failed", failed).withColumn("failed", F.col("base_failed") | junk).drop("n_lines"))
+            .withColumn("base_failed", failed).withColumn("failed", F.col("base_failed") | junk).drop("n_lines", "text"))
 
 
 def host_rates(measures: DataFrame) -> DataFrame:
@@ -93,19 +98,19 @@ def host_rates(measures: DataFrame) -> DataFrame:
 def judge_documents(documents: DataFrame, worst_rate: float = WORST_RATE) -> DataFrame:
     """The measures of each document with its host's shrunk failure rate and whether it is kept.
 
-    A document is kept if it passes all rules itself and its host's rate is at most ``worst_rate``. Documents without a host
-    are judged as one host. Takes ``doc_id``, ``text`` and ``source`` (the host); other columns are ignored.
+    A document is kept if it passes the base rules itself and its host's rate is at most ``worst_rate``; the other rules
+    count towards the host's rate only. Documents without a host are judged as one host. Takes ``doc_id``, ``text`` and ``source`` (the host); other columns are ignored.
     An empty table gives an empty result.
     """
     measures = stored(document_measures(documents), "document-measures")
     rates = stored(host_rates(measures).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate")),
                    "host-verdicts")
     return (measures.join(rates, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
-            .withColumn("kept", ~F.col("failed") & (F.col("host_rate") <= worst_rate)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= worst_rate)))
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's measures and verdict by its own text and its host's record."""
+    """Every document's measures, and whether its own text and its host's record let it stay."""
     judged = judge_documents(read_table(spark, root, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "host", "host_rate")
