@@ -40,3 +40,13 @@ def test_odd_table_with_digests(spark, data_dir):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_ids_count_once(spark):
+    long = "a very long text " * 50_000
+    rows = [(1, "a b"), (1, "a b"), (1, "ab"), (2, "a  b"), (2, None), (3, None), (3, None), (4, long), (5, long + " ")]
+    documents = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, size int, _n int")
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates(documents).collect()}
+    assert got == expected([(1, "a b"), (2, "a  b"), (3, None), (4, long), (5, long + " ")])
+    stays = drop_exact_duplicates(documents)
+    assert stays.columns == documents.columns and sorted(r.doc_id for r in stays.collect()) == [2, 3, 5]
