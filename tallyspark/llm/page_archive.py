@@ -8,11 +8,12 @@ from datetime import datetime, timezone
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..sources.tables import read_table
+from .shingles import parts
 from .storage import stored
 from .warc import digest_hex, page_record, read_records
 
@@ -22,23 +23,27 @@ RECORDS = ("page_id long, uri string, payload_bytes long, payload_digest string,
            "verified boolean, payload binary")
 
 
+def _payload() -> Column:
+    return F.coalesce("html", F.lit("")).cast("binary")
+
+
 def payload_references(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """(page_id, refers_to) for pages whose payload, of ``least_bytes`` or more, also stands in a later page.
+    """(page_id, digest, refers_to) for pages whose payload, of ``least_bytes`` or more, also stands in a later page.
 
     Of equal payloads, the page with the largest id holds it. Only lengths and digests are shuffled.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    brief = stored(pages.select("page_id", F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
+    brief = stored(pages.select("page_id", F.octet_length(_payload()).alias("size"), F.sha1(_payload()).alias("digest"))
                    .filter(F.col("size") >= least_bytes), "page-digests")
     holders = (brief.groupBy("size", "digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
                .filter("n > 1").drop("n"))
-    return brief.join(holders, ["size", "digest"]).filter("page_id <> refers_to").select("page_id", "refers_to")
+    return (brief.join(holders, ["size", "digest"]).filter("page_id <> refers_to")
+            .select("page_id", "digest", "refers_to").distinct())
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
     """Write one record per page to archives in ``folder``, and return (path, records) of each archive.
 
-    Takes ``page_id`` (unique), ``url`` and ``html``; a null page is an empty payload. Each task streams into a
+    Takes ``page_id``, ``url`` and ``html``; a null page is an empty payload. A row that repeats an id gets a record of its own. Each task streams into a
     file of its own, named by its attempt; files of failed or repeated attempts are not in the returned list, so a
     lost executor neither loses nor repeats pages. No pages give no archives.
     """
@@ -48,7 +53,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARE
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         path, count, out = f"{root}/{TaskContext.get().taskAttemptId():012d}.warc.gz", 0, None
-        for batch in batches:
+        for batch in parts(batches):
             for page, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
                 out = out or store.open_output_stream(path, compression=None)
                 out.write(page_record(f"{ID}{page}", date, (html or "").encode(), url,
@@ -58,7 +63,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARE
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [count]})
 
-    whole = pages.select("page_id", "url", "html").join(payload_references(pages, least_bytes), "page_id", "left")
+    whole = (pages.select("page_id", "url", "html", F.sha1(_payload()).alias("digest"))
+             .join(payload_references(pages, least_bytes), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to"))
     return stored(whole.mapInArrow(write, "path string, records long"), "page-archives")
 
 

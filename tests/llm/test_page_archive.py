@@ -57,3 +57,14 @@ def test_odd_and_empty_tables(spark, data_dir, tmp_path):
     assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got} == expected(rows)
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(none, str(tmp_path / "b")), str(tmp_path / "b")).collect() == []
+
+
+def test_rows_that_repeat_an_id_get_a_record_each(spark, tmp_path):
+    same, other = "same page " * 200, "other page " * 200
+    rows = [(1, None, same), (1, None, same), (1, None, other), (2, None, same), (2, None, same)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = f"file://{tmp_path}/archives"
+    found = read_archives(write_archives(pages, folder), folder).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in found if r.payload_bytes == len(same)) == [
+        (1, "revisit", 2), (1, "revisit", 2), (2, "response", None), (2, "response", None)]
+    assert [(r.page_id, r.record_type) for r in found if r.payload_bytes == len(other)] == [(1, "response")]
