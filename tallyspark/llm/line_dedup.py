@@ -64,7 +64,7 @@ def repeated_chunks(documents: DataFrame, least_chars: int = LEAST_CHARS) -> Dat
     borders = stored(chunk_borders(documents), "chunk-borders")
     of_row = borders.groupBy(*ROW).agg(F.collect_list(F.struct("low", "high")).alias("borders"))
     passage = F.array_join(F.slice("lines", F.col("b.low") + 1, F.col("b.high") - F.col("b.low") + 1), "\n")
-    chunks = stored(likely_among(documents.select(*ROW, "text"), borders, ROW).dropDuplicates(ROW).join(of_row, ROW)
+    chunks = stored(likely_among(documents.select(*ROW, "text"), borders, ROW).dropDuplicates(ROW).join(of_row.hint("merge"), ROW)
                     .select(*ROW, F.split("text", "\n").alias("lines"), F.explode("borders").alias("b"))
                     .select(*ROW, "b.*", passage.alias("passage")).filter(F.length("passage") >= least_chars)
                     .withColumn("digest", F.xxhash64("passage")), "line-chunks")
@@ -95,7 +95,8 @@ def remove_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS)
         return F.array_join(F.transform(places, lambda k: F.get(lines, k)), "\n")
 
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), rest))
-    return (rows.join(stored(gone, "removed-lines"), ROW, "left").withColumn("text", text)
+    # The list of removed lines grows with the corpus, so it is never broadcast.
+    return (rows.join(stored(gone, "removed-lines").hint("merge"), ROW, "left").withColumn("text", text)
             .select(*columns, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed")))
 
 
