@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.geometry import polygon_contains
+from ..functions.geometry import edge_near, polygon_contains
 from ..functions.providers import VENDOR_CODES, provider_of_vendor_code
 from ..functions.text import is_true, present
 from ..operators.gates import ratio_verdict
@@ -15,6 +15,8 @@ from ..sources.sinks import stored_run, write_run
 from ..sources.tables import Tables
 from .serving import masked_keys, newest_documents
 
+CELLS_ACROSS = 8
+
 
 def funnel(properties: DataFrame, fact: DataFrame, serving: DataFrame) -> DataFrame:
     per_listing = properties.groupBy("provider_id", "property_id").agg(
@@ -155,29 +157,41 @@ def zip_coverage_reconcile(spark: SparkSession, root: str, out: str | None = Non
     return found
 
 
-def assign_neighborhoods(serving: DataFrame, areas: DataFrame, cell: float = 0.01) -> DataFrame:
+def polygon_cells(polygons: DataFrame, across: int = CELLS_ACROSS) -> DataFrame:
+    """(level, cx, cy, area_id, inside): the grid cells that each polygon's bounding box touches.
+
+    Cells of a level are 2^level degrees wide. Each polygon takes the level at which it is ``across`` cells wide at most, so
+    it has as many cells whether it is a block or a county. ``inside`` marks cells that lie wholly in the polygon: none of its
+    edges comes near them, and their centre is in it.
+    """
+    ends = lambda field: [F.array_min(F.transform(F.col("rings")[0], lambda p: p[field])),
+                          F.array_max(F.transform(F.col("rings")[0], lambda p: p[field]))]
+    (x0, x1), (y0, y1) = ends("x"), ends("y")
+    extent = F.greatest(x1 - x0, y1 - y0, F.lit(1e-9))
+    level = F.ceil(F.log2(extent / across)).cast("int")
+    spans = lambda low, high: F.explode(F.sequence(F.floor(low / F.col("width")), F.floor(high / F.col("width"))))
+    cells = (polygons.withColumn("level", level).withColumn("width", F.pow(F.lit(2.0), F.col("level")))
+             .withColumn("cx", spans(x0, x1)).withColumn("cy", spans(y0, y1))
+             .withColumn("mx", (F.col("cx") + 0.5) * F.col("width")).withColumn("my", (F.col("cy") + 0.5) * F.col("width")))
+    return cells.select("level", "cx", "cy", "area_id",
+                        (~edge_near("rings", "mx", "my", "width / 2") & polygon_contains("rings", "mx", "my")).alias("inside"))
+
+
+def assign_neighborhoods(serving: DataFrame, areas: DataFrame) -> DataFrame:
     """The level-2 polygon containing each document's point, smallest area id on overlap.
 
-    Polygons are cut to the grid cells their bounding box touches; points
-    join them on their one cell (an equi-join), are screened by bounding box,
-    and only then tested exactly. The polygon table is a fixed reference
-    table and is broadcast.
+    A point looks up its cell at each level of the grid. In a cell that lies wholly in a polygon it is done; only in the
+    other cells is it held against the polygon itself. Polygons are a fixed reference table: they are broadcast, each once.
     """
-    poly = areas.filter(F.col("level") == 2).select("area_id", "name", "rings")
-    pts = F.col("rings")[0]
-    bbox = poly.select("area_id", "name", "rings",
-                       F.array_min(F.transform(pts, lambda p: p["x"])).alias("minx"),
-                       F.array_max(F.transform(pts, lambda p: p["x"])).alias("maxx"),
-                       F.array_min(F.transform(pts, lambda p: p["y"])).alias("miny"),
-                       F.array_max(F.transform(pts, lambda p: p["y"])).alias("maxy"))
-    cells = (bbox.withColumn("cx", F.explode(F.sequence(F.floor(F.col("minx") / cell), F.floor(F.col("maxx") / cell))))
-             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("miny") / cell), F.floor(F.col("maxy") / cell)))))
+    polygons = areas.filter(F.col("level") == 2).select("area_id", "name", "rings").filter("size(rings[0]) > 0")
+    cells = polygon_cells(polygons)
+    levels = F.array(*(F.lit(r.level) for r in cells.select("level").distinct().collect())).cast("array<int>")  # a few numbers
     docs = serving.select(F.col("_id").alias("doc_id"), F.col("location.lng").alias("px"), F.col("location.lat").alias("py"))
-    located = docs.filter(F.col("px").isNotNull() & F.col("py").isNotNull()).select(
-        "doc_id", "px", "py", F.floor(F.col("px") / cell).alias("cx"), F.floor(F.col("py") / cell).alias("cy"))
-    cand = (located.join(F.broadcast(cells), ["cx", "cy"])
-            .filter(F.col("px").between(F.col("minx"), F.col("maxx")) & F.col("py").between(F.col("miny"), F.col("maxy"))))
-    hits = (cand.filter(polygon_contains("rings", "px", "py"))
+    at = lambda c: F.floor(F.col(c) / F.pow(F.lit(2.0), F.col("level")))
+    placed = (docs.filter("px is not null and py is not null").withColumn("level", F.explode(levels))
+              .select("doc_id", "px", "py", "level", at("px").alias("cx"), at("py").alias("cy")))
+    hits = (placed.join(F.broadcast(cells), ["level", "cx", "cy"]).join(F.broadcast(polygons), "area_id")
+            .filter(F.col("inside") | polygon_contains("rings", "px", "py"))
             .groupBy("doc_id").agg(F.min_by(F.struct("area_id", "name"), F.col("area_id")).alias("a")))
     return (docs.select("doc_id").join(hits, "doc_id", "left")
             .select("doc_id", F.col("a.area_id").alias("area_id"), F.col("a.name").alias("name")))

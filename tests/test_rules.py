@@ -153,3 +153,34 @@ def test_photo_gate_counts_zero_photo_documents(spark):
     assert (g.missing, g.source_total, g.target_total, g.passes) == (0, 3, 2, False)
     ok = serving.photo_gap_gate(ph.filter("property_id = 'a'"), docs.filter("_id = 'd1'")).first()
     assert ok.passes is True
+
+
+def test_neighborhood_cells_do_not_grow_with_a_polygon(spark):
+    import random
+
+    from tallyspark.plans.coverage import assign_neighborhoods, polygon_cells
+
+    # Made-up areas: a triangle, a square with a hole, and the same square a thousand times larger, elsewhere.
+    square = lambda x, y, w: [(x, y), (x + w, y), (x + w, y + w), (x, y + w), (x, y)]
+    areas = [(1, 2, "triangle", [[(0.0, 0.0), (1.0, 0.0), (0.0, 1.0)]]), (2, 2, "ring", [square(2.0, 0.0, 1.0), square(2.25, 0.25, 0.5)]),
+             (3, 2, "large", [square(-2000.0, 0.0, 1000.0), square(-1750.0, 250.0, 500.0)]), (4, 1, "other level", [square(-9.0, -9.0, 99.0)])]
+    table = spark.createDataFrame(areas, "area_id int, level int, name string, rings array<array<struct<x:double,y:double>>>")
+    cells = polygon_cells(table.filter("level = 2")).groupBy("area_id").agg({"inside": "count"}).collect()
+    assert all(r[1] <= 100 for r in cells) and len(cells) == 3
+    assert polygon_cells(table).filter("inside").count() > 20
+    rng = random.Random(3)
+    points = [(rng.uniform(-0.2, 3.2), rng.uniform(-0.2, 1.2)) for _ in range(600)]
+    points += [(rng.uniform(-2100, -900), rng.uniform(-100, 1100)) for _ in range(400)]
+
+    def area(x, y):
+        if x > 0 and y > 0 and x + y < 1:
+            return 1
+        for i, left, w in ((2, 2, 1), (3, -2000, 1000)):
+            u, v = (x - left) / w, y / w
+            if 0 < u < 1 and 0 < v < 1 and not (0.25 <= u <= 0.75 and 0.25 <= v <= 0.75):
+                return i
+
+    docs = spark.createDataFrame([(str(i), p) for i, p in enumerate(points)] + [("none", (None, 1.0))],
+                                 "_id string, location struct<lng:double,lat:double>")
+    got = {r.doc_id: r.area_id for r in assign_neighborhoods(docs, table).collect()}
+    assert got == {str(i): area(*p) for i, p in enumerate(points)} | {"none": None}
