@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.providers import portal_source_group
-from ..functions.text import is_true, leading_letters_removed
+from ..functions.text import empty_to_null, is_true, leading_letters_removed
 from ..operators.keys import broadcast_if_small, keep_one
 from ..session import shared_dir
+from ..sources.portal import REGION, read_portal_csv
 from ..sources.sinks import stored_run, write_run
 from ..sources.tables import Tables
 from .warehouse import FACT_NEWEST, REASON_COLUMNS, reason_of
@@ -161,3 +162,22 @@ def multi_region_ids(portal: DataFrame) -> DataFrame:
 def cross_region_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Portal ids exported in more than one region."""
     return multi_region_ids(Tables(spark, root).portal_export)
+
+
+def load_portal_files(spark: SparkSession, path: str, out: str, run_id: str) -> DataFrame:
+    """The records of all portal export files below ``path``, typed, with malformed ones as their text.
+
+    Empty values are null, and so are prices and days that are no numbers. The run also keeps the malformed records, and
+    the files without the expected header, whose records are not loaded.
+    """
+    rows = stored_run(read_portal_csv(spark, path), f"{out}/read", run_id)
+    files = rows.groupBy("file").agg(F.bool_or("is_header").alias("known"), F.count(F.lit(1)).alias("records"))
+    write_run(files.filter("not known").select("file", "records"), f"{out}/unknown_files", run_id)
+    malformed = F.col("record").isNotNull()
+    value = lambda name: F.when(~malformed, empty_to_null(name))
+    loaded = rows.filter("not is_header").join(files.filter("known").select("file"), "file", "left_semi").select(
+        *REGION, *(value(c).alias(c) for c in ("mls_number", "source", "property_type", "address", "city")),
+        value("zip_or_postal_code").alias("zip_code"), value("price").try_cast("decimal(18,2)").alias("price"),
+        value("days_on_market").try_cast("bigint").alias("days_on_market"), malformed.alias("malformed"), "record")
+    write_run(loaded.filter("malformed").select(*REGION, "record"), f"{out}/malformed", run_id)
+    return loaded

@@ -1,7 +1,7 @@
 """The public portal export: a CSV sample of active homes per region.
 
 Its headers carry spaces and ``#``; every column is read as text (ZIP codes
-keep leading zeros) and renamed to snake-case names on read.
+keep leading zeros) and named in snake case on read.
 """
 
 from __future__ import annotations
@@ -23,12 +23,22 @@ PORTAL_HEADERS = {
 }
 
 
-def read_portal_csv(spark: SparkSession, path: str, headers: list[str]) -> DataFrame:
-    """Read an export with explicit string columns, then rename its headers.
+REGION = ("region_type", "region_name")
 
-    ``headers`` is the export's header row in file order; unknown headers
-    keep their text, lower-cased with spaces as underscores.
+
+def read_portal_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the export files below ``path``, header rows included, as text columns.
+
+    The files lie in folders ``region_type=.../region_name=...``. Quoted values keep white space, quotes, line breaks and
+    leading zeros. ``record`` is the whole text of a record that has not as many fields as the header, else null.
+    ``is_header`` marks header rows, and ``file`` names the file. A file is read by one task, since a line break may belong
+    to a value.
     """
-    schema = StructType([StructField(h, StringType(), True) for h in headers])
-    df = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
-    return df.select(*[F.col(f"`{h}`").alias(PORTAL_HEADERS.get(h, h.lower().replace(" ", "_"))) for h in headers])
+    names = list(PORTAL_HEADERS.values())
+    schema = StructType([StructField(c, StringType()) for c in (*names, "record", *REGION)])
+    rows = (spark.read.schema(schema).option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "record").csv(path))
+    is_header = F.lit(True)
+    for header, name in PORTAL_HEADERS.items():
+        is_header = is_header & F.col(name).eqNullSafe(F.lit(header))
+    return rows.select("*", is_header.alias("is_header"), F.col("_metadata.file_path").alias("file"))
