@@ -66,9 +66,9 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
               .select("doc_id", text_digest("text").alias("digest")))
     full = stored(alike.join(hashed, "doc_id"), "exact-full")
     keys = ["size", "head", "digest"]
-    groups = (full.groupBy(*keys)
-              .agg(F.min_by("doc_id", F.struct(-F.col("chars"), "doc_id")).alias("keep_id"),
-                   F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"))
+    groups = stored(full.groupBy(*keys)
+                    .agg(F.min_by("doc_id", F.struct(-F.col("chars"), "doc_id")).alias("keep_id"),
+                         F.count(F.lit(1)).alias("group_size")).filter("group_size > 1"), "exact-groups")
     members = full.join(groups, keys).select("doc_id", "keep_id", "group_size")
     return (brief.select("doc_id").join(members, "doc_id", "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
