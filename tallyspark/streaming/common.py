@@ -18,13 +18,19 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _local_file(path):
+    if _local_file(path) or _one_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
 
+def _one_file(spark: SparkSession, path: str) -> bool:
+    """True if the table's first row lies in a file of the table's own name, in whatever store."""
+    first = spark.read.parquet(path).select("_metadata.file_path").first()
+    return first is not None and first[0].endswith("/" + path.rpartition("/")[2])
+
+
 def _local_file(path: str) -> bool:
-    """True for a single local file; cluster stores (any URI scheme) keep tables as folders."""
+    """True for a single local file, with or without rows."""
     import os
 
     if "://" in path and not path.startswith("file://"):
