@@ -85,7 +85,7 @@ def wording_inside(documents: DataFrame, texts: Sequence[tuple[str, str]], perce
 
     Every run of as many words as a template has is a candidate if it starts with two words of it. ``dice`` is the
     share of the template's word pairs in the run, which is the Dice coefficient of two equally large sets. Runs
-    with the same start give the best template. Overlapping runs of one licence are one passage, and ``place``
+    with the same start give the best template, the longest of equals. Overlapping runs of one licence are one passage, and ``place``
     is the number of the first word of its best run.
     """
     given = documents.sparkSession.createDataFrame([(i, *x) for i, x in enumerate(texts)],
@@ -110,8 +110,9 @@ def wording_inside(documents: DataFrame, texts: Sequence[tuple[str, str]], perce
             .select("doc_id", "license", "length", "n_wanted", F.explode(F.transform("hits", run)).alias("run"))
             .filter(100 * F.col("run.shared") >= percent * F.col("n_wanted"))
             .groupBy("doc_id", F.col("run.place").alias("place"))
-            .agg(F.min(F.struct((-F.col("run.shared") / F.col("n_wanted")).alias("order"), "license", "length")).alias("best"))
-            .select("doc_id", "place", "best.*"))
+            .agg(F.min(F.struct((-F.col("run.shared") / F.col("n_wanted")).alias("order"), (-F.col("length")).alias("shorter"),
+                                "license")).alias("best"))
+            .select("doc_id", "place", "best.order", "best.license", (-F.col("best.shorter")).alias("length")))
     before = Window.partitionBy("doc_id", "license").orderBy("place")
     covered = F.max(F.col("place") + F.col("length")).over(before.rowsBetween(Window.unboundedPreceding, -1))
     apart = runs.withColumn("new", F.coalesce(F.col("place") > covered, F.lit(True)).cast("int"))

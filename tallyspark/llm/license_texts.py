@@ -19,6 +19,11 @@ GPL3_GRANT = ("This program is free software: you can redistribute it and/or mod
 GPL2_GRANT = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
               "General Public License as published by the Free Software Foundation; either version 2 of the "
               "License, or (at your option) any later version.")
+AGPL3_GRANT = GPL3_GRANT.replace("GNU General", "GNU Affero General")
+LGPL3_GRANT = GPL3_GRANT.replace("GNU General", "GNU Lesser General")
+LGPL2_GRANT = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+               "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+               "License, or (at your option) any later version.")
 BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
              "provided that the following conditions are met:")
 ISC_GRANT = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
@@ -33,6 +38,8 @@ GPL_WARRANTY = ("This program is distributed in the hope that it will be useful,
                 "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
                 "General Public License for more details. You should have received a copy of the GNU General Public "
                 "License along with this program.")
+AGPL_WARRANTY = GPL_WARRANTY.replace("GNU General", "GNU Affero General")
+LGPL_WARRANTY = GPL_WARRANTY.replace("GNU General", "GNU Lesser General")
 BSD_CLAUSES = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions "
                "and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
                "notice, this list of conditions and the following disclaimer in the documentation and/or other "
@@ -54,7 +61,8 @@ ISC_WARRANTY = ("THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL
                 " OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS "
                 "SOFTWARE.")
 
-#: (licence, wording). A licence may have several.
+#: (licence, wording). A licence may have several. Licences that differ in a word or two (Affero, Lesser, ShareAlike)
+#: have the same kinds of wording each, so that a passage is always closest to its own.
 LICENSE_TEXTS = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
@@ -63,8 +71,15 @@ LICENSE_TEXTS = (
     ("Apache-2.0", APACHE_GRANT),
     ("Apache-2.0", APACHE_TERMS),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("GPL-3.0", GPL3_GRANT),
     ("GPL-2.0", GPL2_GRANT),
+    ("AGPL-3.0", AGPL3_GRANT),
+    ("LGPL-3.0", LGPL3_GRANT),
+    ("LGPL-2.1", LGPL2_GRANT),
     ("BSD", BSD_GRANT),
     ("ISC", ISC_GRANT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
@@ -76,12 +91,24 @@ LICENSE_TEXTS = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International "
+                     "License."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("AGPL-3.0", f"{AGPL3_GRANT} {AGPL_WARRANTY}"),
+    ("LGPL-3.0", f"{LGPL3_GRANT} {LGPL_WARRANTY}"),
+    ("LGPL-2.1", f"{LGPL2_GRANT} {LGPL_WARRANTY.replace('This program', 'This library')}"),
     ("MIT", f"{MIT_GRANT} {MIT_WARRANTY}"),
     ("Apache-2.0", f"{APACHE_GRANT} {APACHE_TERMS}"),
     ("GPL-3.0", f"{GPL3_GRANT} {GPL_WARRANTY}"),
     ("GPL-2.0", f"{GPL2_GRANT} {GPL_WARRANTY}"),
-    ("BSD", f"{BSD_GRANT} {BSD_CLAUSES} {BSD_WARRANTY}"),
-    ("BSD", f"{BSD_GRANT} {BSD_CLAUSES} {BSD_NAMES} {BSD_WARRANTY}"),
+    ("BSD-2-Clause", f"{BSD_GRANT} {BSD_CLAUSES} {BSD_WARRANTY}"),
+    ("BSD-3-Clause", f"{BSD_GRANT} {BSD_CLAUSES} {BSD_NAMES} {BSD_WARRANTY}"),
     ("ISC", f"{ISC_GRANT} {ISC_WARRANTY}"),
 )

@@ -30,15 +30,15 @@ def best_runs(text):
         for k, pair in enumerate(own):
             share = len(wanted & set(own[k:k + length])) / len(wanted)
             if pair in wanted and share >= 0.8:
-                starts.setdefault(k, []).append((-share, name, length))
+                starts.setdefault(k, []).append((-share, -length, name))
     passages, last = {}, {}
     for k in sorted(starts):
-        order, name, length = min(starts[k])
+        order, shorter, name = min(starts[k])
         first, end = last.get(name, (None, -1))
         if k > end:
             first = k
         passages.setdefault((first, name), []).append((order, k))
-        last[name] = first, max(end, k + length)
+        last[name] = first, max(end, k - shorter)
     return {(min(found)[1], name): round(min(found)[0], 9) for (_, name), found in passages.items()}
 
 
@@ -63,6 +63,18 @@ def test_wording_is_found_inside_lines_and_comment_blocks(spark):
                                                        (3, "MIT"), (3, "MIT")]
 
 
+def test_licences_that_differ_in_a_word_keep_their_names(spark):
+    """Every wording is named rightly on a line of its own, inside other text, and with a changed name in it."""
+    given = [(name, text) for name, text in LICENSE_TEXTS if name not in ("BSD", "ISC", "Unlicense")]
+    rows = [(3 * i + k, form) for i, (_, text) in enumerate(given) for k, form in enumerate(
+        [text, f"Some remarks come first. {text} Others follow at the end.", text.replace("This program", "Tallybird")])]
+    got = {i: set() for i, _ in rows}
+    for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r.doc_id].add(r.license)
+    wrong = {text: got[i] for i, text in rows if got[i] - {"BSD"} != {given[i // 3][0]}}
+    assert wrong == {}
+
+
 def test_matches_equal_a_comparison_with_every_template(spark):
     mit = LICENSE_TEXTS[2][1]
     texts = [None, "", "MIT", "released under the mit licence", "Some words.\nReleased under the MIT License.\nMore.",
