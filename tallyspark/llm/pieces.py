@@ -2,11 +2,13 @@
 
 A space stands for the whitespace marker of the pieces. No piece crosses from a word into a following space, so
 each run of spaces with the word after it is segmented by itself. The distinct runs of a slice of text advance
-together, one byte position at a time.
+together, one byte position at a time; the few very long ones are walked one by one.
 """
 
 from __future__ import annotations
 
+import math
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +18,8 @@ from .shingles import span_hashes
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Runs of more bytes than this are searched one by one, as too few others are left to advance with them.
+LONG_RUN = 200
 _SPACE = 0x20
 _CHAR_BYTES = np.ones(256, dtype=np.int64)
 _CHAR_BYTES[0xC0:0xE0], _CHAR_BYTES[0xE0:0xF0], _CHAR_BYTES[0xF0:0xF8] = 2, 3, 4
@@ -99,8 +103,12 @@ class Pieces:
 
     def _best_ids(self, runs: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The ids of the best path through each run, each at its piece's first byte; -1 elsewhere."""
-        piece, origin = self._search(runs, begins, sizes)
         ids = np.full(len(runs), -1, dtype=np.int32)
+        long = sizes > LONG_RUN
+        for begin, size in zip(begins[long].tolist(), sizes[long].tolist()):
+            self._walk(runs[begin:begin + size + 1].tobytes(), ids[begin:begin + size])
+        begins, sizes = begins[~long], sizes[~long]
+        piece, origin = self._search(runs, begins, sizes)
         last = begins + sizes - 1
         while len(last):
             first = origin[last]
@@ -114,6 +122,36 @@ class Pieces:
             last, begins = first[more] - 1, begins[more]
         return ids
 
+    def _walk(self, run: bytes, ids: np.ndarray) -> None:
+        """Set the ids of the best path through one run, which ends in a zero byte; memory grows with its length."""
+        base, check, value = memoryview(self.base), memoryview(self.check), memoryview(self.value)
+        scores, unknown, size = memoryview(self.scores), float(self.scores.min()) - UNKNOWN_PENALTY, len(run) - 1
+        score = array("d", [-math.inf]) * (size + 1)
+        piece, origin = array("i", [-1]) * (size + 1), array("q", [0]) * (size + 1)
+        score[0] = 0.0
+        for begin in range(size):
+            so_far = score[begin]
+            if so_far == -math.inf:
+                continue
+            first = base[0] + run[begin]
+            if check[first] != 0 or value[first] < 0:
+                end = min(begin + int(_CHAR_BYTES[run[begin]]), size)
+                if so_far + unknown > score[end]:
+                    score[end], piece[end], origin[end] = so_far + unknown, -1, begin
+            state, end = 0, begin
+            while check[target := base[state] + run[end]] == state:
+                state, end = target, end + 1
+                if (found := value[state]) >= 0 and so_far + scores[found] > score[end]:
+                    score[end], piece[end], origin[end] = so_far + scores[found], found, begin
+        end = size
+        while end:
+            begin = origin[end]
+            if piece[end] < 0:
+                ids[begin:end] = self.byte_ids[list(run[begin:end])]
+            else:
+                ids[begin] = piece[end]
+            end = begin
+
     def _search(self, runs: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each byte, the last piece of the best path of its run up to there, and the piece's first byte."""
         score = np.full(len(runs), -np.inf)

@@ -1,6 +1,7 @@
 """Piece encoding against the sentencepiece library with the same scores, and an exact round trip."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,25 @@ def test_same_pieces_as_the_library(spark, model):
         assert r.pieces == want or total(r.pieces) == pytest.approx(total(want), rel=1e-5)
 
 
+def test_long_runs_without_a_space_are_segmented_like_short_ones(model, monkeypatch):
+    known, rng = load_pieces(model), random.Random(8)
+    text = " " + "".join(rng.choices(["the", "ing", "漢字", "😀", "é", "\x07", "Q", "ction"], k=3_000))
+    raw = np.frombuffer(text.encode(), np.uint8)
+    alone, _ = known.segment(raw, np.array([0, len(raw)]))
+    monkeypatch.setattr("tallyspark.llm.pieces.LONG_RUN", len(raw))
+    assert alone.tolist() == known.segment(raw, np.array([0, len(raw)]))[0].tolist()
+    assert known.join(alone) == text[1:]
+
+
+def test_a_million_bytes_without_a_space_take_seconds(model):
+    known, rng = load_pieces(model), random.Random(9)
+    raw = np.frombuffer((" " + "".join(rng.choices("abcdefghij/+0123", k=1_000_000))).encode(), np.uint8)
+    start = time.perf_counter()
+    ids, _ = known.segment(raw, np.array([0, len(raw)]))
+    assert time.perf_counter() - start < 20
+    assert " " + known.join(ids) == raw.tobytes().decode()
+
+
 def test_round_trip_keeps_other_columns(spark, model):
     rows = spark.createDataFrame([(i, t, [1], t) for i, t in enumerate(made_up_texts())],
                                  "doc_id long, text string, pieces array<int>, decoded string")
