@@ -27,12 +27,17 @@ def slim_documents(serving: DataFrame) -> DataFrame:
         "assets", F.transform("assets", lambda _: F.lit(True)))
 
 
+def valid_photos(photos: DataFrame) -> DataFrame:
+    """(provider_id, resourcerecordkey, mediaurl) of the warehouse photos that may be shown."""
+    return (photos.filter((F.col("mediastatus") == "Valid") & (F.col("publish_status") == PUBLISHED) & F.col("mediaurl").isNotNull())
+            .select("provider_id", "resourcerecordkey", "mediaurl"))
+
+
 def valid_photo_counts(photos: DataFrame, fact: DataFrame) -> DataFrame:
     """(listing_id, source_count) for each publishable listing: its distinct valid, published warehouse photos."""
     listings = fact.filter(rules.publishable_fact()).select(
         "provider_id", F.col("listingkeynumeric").alias("resourcerecordkey"), F.col("mlsid").alias("listing_id")).distinct()
-    valid = photos.filter((F.col("mediastatus") == "Valid") & (F.col("publish_status") == PUBLISHED) & F.col("mediaurl").isNotNull())
-    counted = (valid.select("provider_id", "resourcerecordkey", "mediaurl")
+    counted = (valid_photos(photos)
                .join(listings, ["provider_id", "resourcerecordkey"]).select("listing_id", "mediaurl").distinct()
                .groupBy("listing_id").agg(F.count(F.lit(1)).alias("n")))
     return (listings.select("listing_id").distinct().join(counted, "listing_id", "left")

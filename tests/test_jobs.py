@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.graph import connected_components
 from tallyspark.operators.keys import keep_one
-from tallyspark.plans import coverage, feeds, replica, serving, warehouse
+from tallyspark.plans import coverage, documents, feeds, replica, serving, warehouse, window_content
 from tallyspark.sources import feeds as src
 from tallyspark.streaming import incremental, landing_lag
 
@@ -430,3 +430,21 @@ def test_components_of_a_star_and_a_chain(spark):
     edges = spark.createDataFrame([(i, 0) for i in range(1, 41)] + [(100, 101), (101, 102)], "src int, dst int")
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100, 200: 200}
+
+
+def test_any_fault_of_the_window_content_fails_its_provider(spark):
+    found = spark.createDataFrame(
+        [(1, "a", 3, 3, True, 0, 0, True), (1, "b", 2, 2, None, 1, 1, True), (2, "c", 1, 1, False, 0, 0, False),
+         (2, "d", 4, 1, True, 2, 1, False)],
+        "provider_id int, listing_id string, feed_photos long, warehouse_photos long, agent_known boolean, "
+        "feed_events long, warehouse_events long, aligned boolean")
+    got = {(r.level, r.provider_id): (r.listings, r.photo_faults, r.agent_faults, r.event_faults, r.verdict)
+           for r in window_content.content_gate(found).collect()}
+    assert got == {(0, 1): (2, 0, 0, 0, "pass"), (0, 2): (2, 1, 1, 1, "fail"), (1, None): (4, 1, 1, 1, "fail")}
+
+
+def test_a_rerun_replaces_the_serving_documents(spark, sf001):
+    out = _fresh()
+    first = documents.serving_document_build(spark, sf001, out).count()
+    again = documents.serving_document_build(spark, sf001, out).count()
+    assert first == again == spark.read.parquet(out).count() > 0
