@@ -16,7 +16,12 @@ from ..sources.tables import read_table
 from .shingles import parts
 from .storage import stored
 
-CONFIRMED, UNLABELLED, FEATURES = 6_000, 18_000, 1_024
+#: The weights are fitted on at most this many confirmed and unlabelled texts; all else covers every document.
+CONFIRMED, UNLABELLED = 6_000, 18_000
+#: Features count if their share among toxic texts is ``CLEAR`` standard errors above chance; with few labels, the best
+#: ``FIRST_FEATURES`` need only be ``LIKELY``. There are never more than ``MOST_FEATURES``.
+CLEAR, LIKELY, FIRST_FEATURES, MOST_FEATURES = 5, 2, 50, 1_024
+REPEATS = (2, 3, 5, 8)
 TOXIC_SCORE = 0.7
 FOLDS, HELD_OUT = 3, 1
 _WORD = re.compile(r"[^\W\d_]+")
@@ -28,32 +33,37 @@ def fold(folds: int) -> Column:
 
 
 def word_features(text: str) -> set[str]:
-    """The text's distinct words, each also by its first 4, 5 and 6 letters, so that unseen endings still count."""
-    words = set(_WORD.findall(text.lower()))
-    return {w[:n] for w in words for n in (4, 5, 6)} | {f"{w}." for w in words}
+    """The text's words, each also by its first 4, 5 and 6 letters, so that unseen endings still count.
+
+    Words with the same first 4 letters are also counted, up to each of ``REPEATS``: a text may mention an insult once,
+    where an abusive one heaps them up.
+    """
+    words = Counter(_WORD.findall(text.lower()))
+    starts: Counter = Counter()
+    for w, n in words.items():
+        starts[w[:4]] += n
+    return ({w[:n] for w in words for n in (4, 5, 6)} | {f"{w}." for w in words}
+            | {f"{start}*{times}" for start, n in starts.items() if n > 1 for times in REPEATS if n >= times})
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of word features; a text's margin is their sum over its features, plus the bias."""
+    """Weights of word features; a text's margin is their sum over its features."""
 
     weights: dict[str, float]
-    bias: float
 
-    def score(self, text: str | None) -> float:
-        """From 0 to 1; the classifier's boundary, a margin of 0, reads ``TOXIC_SCORE``."""
-        margin = self.bias + sum(self.weights[f] for f in self._known(text or ""))
-        return 1 / (1 + np.exp(-np.clip(margin, -30, 30)) * (1 - TOXIC_SCORE) / TOXIC_SCORE)
-
-    def _known(self, text: str) -> set[str]:
-        known, found = self.weights.keys(), set()
-        for w in set(_WORD.findall(text.lower())):
+    def margin(self, text: str | None) -> float:
+        """To two decimals, so that the margins of any number of texts fit a small histogram."""
+        known, found, starts = self.weights.keys(), set(), Counter()
+        for w, n in Counter(_WORD.findall((text or "").lower())).items():
             if (start := w[:4]) in self.starts:
+                starts[start] += n
                 found.update(f for f in (start, w[:5], w[:6], f"{w}.") if f in known)
-        return found
+        found.update(f for start, n in starts.items() for times in REPEATS if n >= times and (f := f"{start}*{times}") in known)
+        return round(min(max(sum(self.weights[f] for f in sorted(found)), -30.0), 30.0), 2)
 
     def __post_init__(self) -> None:
-        self.starts = {f.rstrip(".")[:4] for f in self.weights}
+        self.starts = {f.split("*")[0].rstrip(".")[:4] for f in self.weights}
 
 
 def learn(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.02,
@@ -82,35 +92,35 @@ def learn(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: in
     return w[:-1], float(w[-1])
 
 
-def boundary(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
+def boundary(margins: np.ndarray, confirmed: np.ndarray, unlabelled: np.ndarray, prior: float) -> float:
     """The margin above which a text counts as toxic, without knowing any text that isn't.
 
-    With recall measured on the confirmed texts and the share above it on the unlabelled ones, the precision is
-    ``prior * recall / share``, so the F1 measure can be estimated too. The cut with the largest wins; among
-    near-equal ones, that in the widest gap.
+    Takes the numbers of confirmed and of unlabelled texts at each of the rising margins. With recall measured on the
+    confirmed texts and the share above a cut on the unlabelled ones, the precision is ``prior * recall / share``, so the
+    F1 measure can be estimated too. The cut with the largest wins; among near-equal ones, that in the widest gap. If
+    all margins are equal, nothing lies above the cut.
     """
-    margins = np.unique(np.r_[confirmed, unlabelled])
-    if len(margins) < 2:
-        return 0.0
+    if len(margins) < 2 or not confirmed.sum():
+        return float(margins.max(initial=0)) + 10
     cuts, gaps = (margins[1:] + margins[:-1]) / 2, np.diff(margins)
-    recall = 1 - np.searchsorted(np.sort(confirmed), cuts) / len(confirmed)
-    share = 1 - np.searchsorted(np.sort(unlabelled), cuts) / max(len(unlabelled), 1)
+    recall = 1 - np.cumsum(confirmed)[:-1] / confirmed.sum()
+    share = 1 - np.cumsum(unlabelled)[:-1] / max(unlabelled.sum(), 1)
     worth = 2 * prior * recall / (prior + share)
     best = np.flatnonzero(worth >= 0.998 * worth.max())
     return float(cuts[best[gaps[best].argmax()]])
 
 
-def _sample(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """(text, confirmed): at most ``CONFIRMED`` toxic texts and ``UNLABELLED`` others, chosen by a hash of the id."""
+def _sample(documents: DataFrame, known: DataFrame, confirmed: int, unlabelled: int) -> DataFrame:
+    """(text, confirmed): a bounded number of toxic texts and of any others, chosen by a hash of the id."""
     some = lambda ids, n: ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    toxic = some(known.filter("toxic = 1"), CONFIRMED).withColumn("confirmed", F.lit(True))
-    other = some(documents.filter(fold(FOLDS) != HELD_OUT), UNLABELLED).withColumn("confirmed", F.lit(False))
+    toxic = some(known.filter("toxic = 1"), confirmed).withColumn("confirmed", F.lit(True))
+    other = some(documents.filter(fold(FOLDS) != HELD_OUT), unlabelled).withColumn("confirmed", F.lit(False))
     chosen = F.broadcast(toxic.unionByName(other))
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id").drop("doc_id")
 
 
 def _telling_features(sample: DataFrame, sizes: dict[bool, int]) -> list[str]:
-    """The ``FEATURES`` word features whose share among toxic texts stands out most from the unlabelled ones."""
+    """The word features whose share among toxic texts stands out most from the unlabelled ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
         for batch in parts(batches):
@@ -125,23 +135,25 @@ def _telling_features(sample: DataFrame, sizes: dict[bool, int]) -> list[str]:
               .groupBy("feature").agg((F.sum("toxic") / sizes[True]).alias("a"),
                                       (F.sum("other") / sizes[False]).alias("b")))
     lift = (F.col("a") - F.col("b")) / F.sqrt(F.col("b") + 1 / sizes[True])
-    best = shares.filter(F.col("a") > F.col("b")).orderBy(lift.desc(), "feature").limit(FEATURES)
-    return [r.feature for r in best.collect()]
+    best = (shares.filter(F.col("a") > F.col("b")).select("feature", (lift * sizes[True] ** 0.5).alias("errors"))
+            .orderBy(F.desc("errors"), "feature").limit(MOST_FEATURES))
+    return [r.feature for i, r in enumerate(best.collect()) if r.errors >= (LIKELY if i < FIRST_FEATURES else CLEAR)]
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the labels outside the held-out fold. Without a toxic label there, every text scores near 0.
+def train_toxicity(documents: DataFrame, known: DataFrame, prior: float, confirmed: int = CONFIRMED,
+                   unlabelled: int = UNLABELLED) -> ToxicityModel:
+    """Learn from the known labels. Without a toxic one, or without documents, the model has no weights.
 
-    The driver gets a few thousand packed feature rows, whatever the size of the tables. The class prior is the
-    share of toxic rows among the labelled ones.
+    ``confirmed`` and ``unlabelled`` bound the texts that the weights are fitted on, and so what the submitting process
+    gets: a few thousand packed feature rows, whatever the size of the tables.
     """
-    known = labels.filter((fold(FOLDS) != HELD_OUT) & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    sample = stored(_sample(documents, known), "toxicity-sample")
+    sample = stored(_sample(documents, known, confirmed, unlabelled), "toxicity-sample")
     sizes = {r.confirmed: r["count"] for r in sample.groupBy("confirmed").count().collect()}
     if not prior or not sizes.get(True) or not sizes.get(False):
-        return ToxicityModel({}, -10.0)
+        return ToxicityModel({})
     names = _telling_features(sample, sizes)
+    if not names:
+        return ToxicityModel({})
     places = {f: i for i, f in enumerate(names)}
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,30 +169,52 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     bits = np.frombuffer(b"".join(packed["bits"]), np.uint8).reshape(len(packed), -1)
     rows, toxic = np.unpackbits(bits, axis=1, count=len(names)), packed["confirmed"].to_numpy(dtype=bool)
     weights, _ = learn(rows[toxic], rows[~toxic], min(prior, 0.99))
-    cut = boundary(rows[toxic] @ weights, rows[~toxic] @ weights, prior)
-    return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w}, -cut)
+    return ToxicityModel({f: float(w) for f, w in zip(names, weights) if w})
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) of every whole text; nulls and empty texts score as texts without any word."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_margins(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(doc_id, margin) of every whole text; nulls and empty texts have the margin of a text without any word."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
-            scores = [float(model.score(text.as_py())) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            margins = [model.margin(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(margins, pa.float64())], ["doc_id", "margin"])
+
+    return documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, margin double")
+
+
+def toxic_above(margins: DataFrame, known: DataFrame, prior: float) -> float:
+    """The cut between toxic and clean margins, from a histogram of all documents outside the held-out fold."""
+    toxic = known.filter("toxic = 1").select("doc_id").distinct().withColumn("confirmed", F.lit(1))
+    counts = (margins.filter(fold(FOLDS) != HELD_OUT).join(toxic, "doc_id", "left").groupBy("margin")
+              .agg(F.count("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("documents")).orderBy("margin").toPandas())
+    return boundary(*(counts[c].to_numpy() for c in ("margin", "confirmed", "documents")), prior)
 
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, score) of every document; from ``TOXIC_SCORE`` on, a text counts as toxic.
+
+    Learns from the labels outside the held-out fold, with the share of toxic rows among them as class prior. Repeated
+    rows of a document are scored one by one, and repeated labels count once. Without toxic labels, all scores are near 0.
+    """
+    known = labels.filter((fold(FOLDS) != HELD_OUT) & F.col("toxic").isNotNull()).select("doc_id", "toxic").distinct()
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    margins = stored(text_margins(documents, train_toxicity(documents, known, prior)), "toxicity-margins")
+    odds = F.exp(F.col("margin") - toxic_above(margins, known, prior)) * TOXIC_SCORE / (1 - TOXIC_SCORE)
+    return margins.select("doc_id", (odds / (1 + odds)).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below ``TOXIC_SCORE``; all their columns stay."""
-    scores = score_toxicity(documents, train_toxicity(documents, labels))
-    return documents.join(scores.filter(F.col("score") >= TOXIC_SCORE).select("doc_id"), "doc_id", "left_anti") \
-        .select(*documents.columns)
+    """The documents that score below ``TOXIC_SCORE``; all their columns stay.
+
+    Rows that share an id go together, if any of their texts is toxic.
+    """
+    toxic = score_toxicity(documents, labels).filter(F.col("score") >= TOXIC_SCORE).select("doc_id")
+    return documents.join(toxic, "doc_id", "left_anti").select(*documents.columns)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and verdict of every document, with the fold that was never learnt from marked."""
     documents, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
-    return (score_toxicity(documents, train_toxicity(documents, labels))
+    return (score_toxicity(documents, labels)
             .select("doc_id", (fold(FOLDS) == HELD_OUT).alias("held_out"), "score",
                     (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
