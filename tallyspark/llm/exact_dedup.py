@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .storage import likely_among, stored
+from .storage import likely_among, stored, without_ids
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 HEAD_CHARS = 256
@@ -79,8 +79,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that stay, one of each group of equal texts; all their columns stay."""
     documents = one_row_per_id(documents)
-    dropped = exact_duplicates(documents).filter(~F.col("kept")).select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return without_ids(documents, exact_duplicates(documents).filter(~F.col("kept")))
 
 
 def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .shingles import parts
-from .storage import stored
+from .storage import stored, without_ids
 
 #: The weights are fitted on at most this many confirmed and unlabelled texts; all else covers every document.
 CONFIRMED, UNLABELLED = 6_000, 18_000
@@ -208,8 +208,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Rows that share an id go together, if any of their texts is toxic.
     """
-    toxic = score_toxicity(documents, labels).filter(F.col("score") >= TOXIC_SCORE).select("doc_id")
-    return documents.join(toxic, "doc_id", "left_anti").select(*documents.columns)
+    return without_ids(documents, score_toxicity(documents, labels).filter(F.col("score") >= TOXIC_SCORE))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

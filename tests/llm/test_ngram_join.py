@@ -2,10 +2,12 @@
 
 import random
 import re
+import uuid
 
 import numpy as np
 import pytest
 
+from tallyspark.llm import storage
 from tallyspark.llm.ngram_join import keep_one_per_class, ngram_classes
 from tallyspark.llm.prefix_tree import build_tree, search_tree
 
@@ -90,3 +92,10 @@ def test_tree_search_matches_set_comparison():
         expected = {(i, len(np.intersect1d(s, probe))) for i, s in enumerate(sets)
                     if 100 * len(np.intersect1d(s, probe)) >= 80 * len(np.union1d(s, probe))}
         assert set(search_tree(tree, probe, 80)) == expected
+
+
+def test_only_the_result_is_left_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_dir", lambda spark, name: f"{tmp_path}/{name}/{uuid.uuid4().hex}")
+    classes = ngram_classes(spark.createDataFrame(made_up_texts(5), "doc_id long, text string"))
+    assert {p.parent.parent.name for p in tmp_path.glob("*/*/*.parquet")} == {"ngram-classes"}
+    assert classes.count() == len(made_up_texts(5))
